@@ -210,3 +210,10 @@ SELECT zipcode, count(*) AS n_sales, count(price) AS n_priced, avg(price) AS avg
 FROM (SELECT DISTINCT ON (sale_id) * FROM house_sales)
 GROUP BY zipcode
 """
+
+DAILY_SALES_SQL = """
+SELECT CAST(strptime(substr(date, 1, 8), '%Y%m%d') AS DATE) AS sale_day, count(*) AS n_sales,
+       count(price) AS n_priced, avg(price) AS avg_price
+FROM (SELECT DISTINCT ON (sale_id) * FROM house_sales)
+GROUP BY 1
+"""
