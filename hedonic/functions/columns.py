@@ -32,14 +32,20 @@ def clamp_unit(c: Column) -> Column:
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation aggregate that never raises.
 
-    covar / (stddev * stddev) with ``try_divide``: a zero-variance side or fewer
-    than two rows gives null, where ``corr`` would raise under ANSI mode.  Spark
+    covar / (stddev * stddev) over the rows where both are known, with
+    ``try_divide``: a zero-variance side or fewer than two rows gives null,
+    where ``corr`` would raise under ANSI mode.  Spark
     merges the moments with the numerically stable pairwise update, and the
     result is clamped because rounding can overshoot +-1.
     """
     x, y = col(x), col(y)
-    return clamp_unit(F.try_divide(F.covar_samp(x, y),
-                                   F.stddev_samp(x) * F.stddev_samp(y)))
+    # Zero variance is decided exactly: a long aggregation can leave a
+    # constant column's deviation at rounding noise instead of 0.
+    both = x.isNotNull() & y.isNotNull()
+    xs, ys = F.when(both, x), F.when(both, y)
+    varies = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    return clamp_unit(F.when(varies, F.try_divide(F.covar_samp(x, y),
+                                                  F.stddev_samp(xs) * F.stddev_samp(ys))))
 
 
 def pct_change(new: Column, old: Column) -> Column:
