@@ -46,20 +46,21 @@ def sigma_clip(df: DataFrame, group: str, value: str, k: float = 3.0) -> DataFra
     state = _cut_lineage(state)
 
     while state.where(~F.col("done")).limit(1).count() > 0:
-        active = state.where(~F.col("done")).select(F.col("g").alias("ag"), "conds")
+        active = state.where(~F.col("done")).select(F.col("g").alias("ag"), "conds", F.col("m").alias("shift"))
         kept = (values.join(active, values["g"].eqNullSafe(active["ag"]), "inner")
                 .where(F.forall("conds", lambda x: F.abs(F.col("v") - x.getField("m")) <= k * x.getField("s"))))
-        stats = kept.groupBy("g").agg(
-            F.sum("c").alias("n"),
-            (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("mean_raw"))
-        stats = stats.select(F.col("g").alias("sg"), "n", "mean_raw")
-        # Second moment about the pass mean, for a stable deviation.
-        dev = (kept.join(stats, kept["g"].eqNullSafe(stats["sg"]), "inner")
-               .groupBy("sg").agg(
-                   F.first("n").alias("n"), F.first("mean_raw").alias("mn"),
-                   F.sum(F.col("c") * (F.col("v") - F.col("mean_raw")) ** 2).alias("m2")))
-        dev = dev.select("sg", "n", "mn",
-                         F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1))).alias("sd"))
+        # Sums about the previous pass's mean (0 at first): one aggregation per
+        # pass, and centring near the mean keeps the squares from cancelling.
+        d = F.col("v") - F.coalesce(F.col("shift"), F.lit(0.0))
+        sums = kept.groupBy("g").agg(
+            F.sum("c").alias("n"), F.sum(F.col("c") * d).alias("s1"),
+            F.sum(F.col("c") * d * d).alias("s2"), F.first("shift").alias("sh"))
+        dev = sums.select(
+            F.col("g").alias("sg"), "n",
+            (F.coalesce(F.col("sh"), F.lit(0.0)) + F.col("s1") / F.col("n")).alias("mn"),
+            F.when(F.col("n") > 1, F.sqrt(F.greatest(
+                (F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")) / (F.col("n") - 1),
+                F.lit(0.0)))).alias("sd"))
         nxt = state.join(dev, state["g"].eqNullSafe(dev["sg"]), "left")
         removed_before = F.col("n_prev").isNotNull() & (F.col("n") < F.col("n_prev"))
         finished = ~F.col("done") & F.col("n_prev").isNotNull() & (F.col("n") == F.col("n_prev"))

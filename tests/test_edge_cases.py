@@ -183,3 +183,22 @@ def test_least_squares_reaches_the_minimum(spark):
     mse_best = float(np.mean((design @ best - y) ** 2))
     mse = float(np.mean((pred - np.array(order)) ** 2))
     assert abs(mse - mse_best) <= 1e-6 * mse_best
+
+
+def test_sigma_clip_on_the_sales_table(spark, data_dir):
+    """Every zipcode of the stored sales against the plain-Python passes."""
+    from hedonic.plans.summaries import trimmed_zipcode_price_stats
+    from hedonic.operators.records import sale_records
+    from hedonic.sources.tables import read_table
+    root = f"{data_dir}/sf0.01"
+    recs = sale_records(read_table(spark, root, "house_sales"), ["zipcode", "price"]).collect()
+    groups: dict = {}
+    for r in recs:
+        if r.price is not None:
+            groups.setdefault(r.zipcode, []).append(r.price)
+    got = {r.zipcode: r for r in trimmed_zipcode_price_stats(spark, root).collect()}
+    assert set(got) == set(groups)
+    for z, vs in groups.items():
+        kept, it, m, s = _brute_clip(vs)
+        assert (got[z].n_kept, got[z].iterations) == (len(kept), it)
+        assert math.isclose(got[z].trimmed_mean, m, rel_tol=1e-9)
