@@ -1,4 +1,4 @@
-"""Per-house histories, per-zipcode rankings and the zipcode reference table."""
+"""Per-house histories, per-zipcode rankings and the zipcode area table."""
 
 from __future__ import annotations
 

@@ -93,7 +93,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``reason`` the first failing rule of a rejected line, and the 21 typed
     columns are filled for valid lines.
 
-    The work is staged in three projections (fields, verdict, typed values) so
+    The work is staged in three projections (fields, decision, typed values) so
     that each expensive expression is computed once per line and referenced,
     not copied into every typed column.
     """
@@ -111,16 +111,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
               .when(F.coalesce(bad_id, F.lit(True)), "bad_id")
               .when(F.coalesce(bad_date, F.lit(True)), "bad_date")
               .when(~_all(value_ok), "bad_value"))
-    judged = df.select("file_name", "line_no", "line", "_f",
+    classified = df.select("file_name", "line_no", "line", "_f",
                        F.when(blank | header, "skipped").alias("_skip"), reason.alias("_reason"))
     status = (F.when(F.col("_skip").isNotNull(), "skipped")
               .when(F.col("_reason").isNull(), "valid").otherwise("rejected"))
-    judged = judged.select("file_name", "line_no", "line", "_f", status.alias("status"),
+    classified = classified.select("file_name", "line_no", "line", "_f", status.alias("status"),
                            F.when(status == "rejected", F.col("_reason")).alias("reason"))
     valid = F.col("status") == "valid"
     typed = [F.when(valid, F.get(F.col("_f"), i) if isinstance(t, T.StringType) else F.get(F.col("_f"), i).try_cast(t))
              .alias(name) for i, (name, t) in enumerate(SALE_CSV_COLUMNS)]
-    return judged.select("file_name", "line_no", "line", "status", "reason", *typed)
+    return classified.select("file_name", "line_no", "line", "status", "reason", *typed)
 
 
 def _all(conds: list[Column]) -> Column:

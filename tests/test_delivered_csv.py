@@ -42,7 +42,7 @@ def _fits(v, kind) -> bool:
     return -lim <= int(v) < lim
 
 
-def _verdict(line: str):
+def _expected_status(line: str):
     body = line[:-1] if line.endswith("\r") else line
     if body.strip(" \t") == "":
         return "skipped", None
@@ -72,7 +72,7 @@ def test_parser_agrees_with_plain_python(spark, data_dir):
     got = {(r.file_name, r.line_no): (r.status, r.reason)
            for r in parse_lines(lines).select("file_name", "line_no", "status", "reason").collect()}
     for r in lines.collect():
-        assert got[(r.file_name, r.line_no)] == _verdict(r.line), r.line[:200]
+        assert got[(r.file_name, r.line_no)] == _expected_status(r.line), r.line[:200]
 
 
 def test_made_up_lines(spark):
