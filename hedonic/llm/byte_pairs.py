@@ -30,8 +30,8 @@ _PLAIN_SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!
 # all rare planes.
 _UNLIKE = re.compile("[\x1c-\x1f" + "".join(
     chr(i) for i in range(128, 2**16) if unicodedata.category(chr(i)) in ("No", "Nl")) + "\U00010000-\U0010ffff]")
-_STEPS_KEPT = 400_000
-_PIECES_KEPT = 400_000
+_STEPS_KEPT = 250_000
+_PIECES_KEPT = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -281,3 +281,17 @@ def decode_texts(encoded: DataFrame, ranks: SharedRanks) -> DataFrame:
     kind = dict(encoded.dtypes)["doc_id"]
     return map_arrow(encoded.select("doc_id", "n_tokens", "ids"), rows,
                      f"doc_id {kind}, n_tokens long, ids binary, text string")
+
+
+def round_trip(docs: DataFrame, ranks: SharedRanks) -> DataFrame:
+    """``decode_texts(encode_texts(docs, ranks), ranks)`` in one pass, by the same
+    workers."""
+    def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        encode, decode = _once(Encoder, ranks).encode, _once(Decoder, ranks).decode
+        ids = [encode(text.as_py() or "") for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+             pa.array(map(decode, ids), pa.string())], ["doc_id", "n_tokens", "ids", "text"])
+    kind = dict(docs.dtypes)["doc_id"]
+    return map_arrow(docs.select("doc_id", "text"), rows,
+                     f"doc_id {kind}, n_tokens long, ids binary, text string")

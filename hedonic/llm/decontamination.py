@@ -93,6 +93,8 @@ class BenchmarkIndex:
         with an item of that length."""
         hits = np.flatnonzero(self.seen[shingles >> np.uint64(44)])
         low, high = (np.searchsorted(self.known, shingles[hits], side) for side in ("left", "right"))
+        if not (high > low).any():
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         times = high - low
         hit = np.repeat(hits, times)
         owner = self.owner[np.repeat(low, times) + np.arange(len(hit))

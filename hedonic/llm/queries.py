@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.llm.byte_pairs import SharedRanks, decode_texts, encode_texts
+from hedonic.llm.byte_pairs import SharedRanks, round_trip
 from hedonic.llm.class_model import class_model_scores
 from hedonic.llm.decontamination import benchmark_passages
 from hedonic.llm.language_id import document_languages
@@ -76,7 +76,7 @@ def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = Non
     decode to.  ``tokenizers`` is the folder of rank files, by default the one that
     the environment variable ``TOKENIZER_DIR`` names."""
     ranks = SharedRanks(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    decoded = decode_texts(encode_texts(corpus_table(spark, root, "documents"), ranks), ranks)
+    decoded = round_trip(corpus_table(spark, root, "documents"), ranks)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -56,7 +56,7 @@ def is_private_key(data: bytes) -> bool:
             return False
         parts.append(part)
         at = part[2]
-    return (len(parts) >= 3 and parts[0][0] == 0x02 and parts[0][2] - parts[0][1] == 1
+    return (len(parts) >= 2 and parts[0][0] == 0x02 and parts[0][2] - parts[0][1] == 1
             and data[parts[0][1]] <= 1 and any(p[0] in (0x02, 0x04) and p[2] - p[1] >= 16 for p in parts[1:]))
 
 
