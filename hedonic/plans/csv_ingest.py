@@ -15,18 +15,8 @@ from hedonic.sources.tables import HOUSE_SALES_SCHEMA, read_table
 
 
 def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The delivered lines, spread over the session's parallelism when the
-    files give fewer input partitions than that.
-
-    Parsing is regular-expression work per line; a file stored as one block
-    would otherwise be parsed by a single task.  Inputs that already arrive in
-    many partitions are left as they are (no extra shuffle).
-    """
-    lines = read_table(spark, root, "sale_csv_lines")
-    target = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < target:
-        lines = lines.repartition(target)
-    return lines
+    """The delivered lines; how the files split decides how many tasks parse them."""
+    return read_table(spark, root, "sale_csv_lines")
 
 
 def sales_csv_ingest(spark: SparkSession, root: str) -> DataFrame:

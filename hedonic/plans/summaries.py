@@ -123,24 +123,15 @@ def zipcode_price_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_houses_by_zipcode(spark: SparkSession, root: str) -> DataFrame:
-    """Exact sales count and approximate distinct houses per zipcode.
+    """Sales and distinct houses per zipcode.
 
-    HyperLogLog++ (1% relative standard deviation) estimates every zipcode in
-    one pass.  Its small-count estimates are not guaranteed exact, so zipcodes
-    estimated under 200 houses are recounted exactly; that recount touches only
-    those zipcodes' distinct (zipcode, id) pairs, which are bounded by the
-    threshold.
+    Houses are counted exactly, for every zipcode in the same way: equal
+    (zipcode, id) pairs are combined before and after one shuffle, so a zipcode
+    with very many sales is spread over tasks.
     """
     recs = sale_records(read_table(spark, root, "house_sales"), ["zipcode", "id"])
-    est = recs.groupBy("zipcode").agg(F.count(F.lit(1)).alias("n_sales"),
-                                      F.approx_count_distinct("id", 0.01).alias("approx"))
-    small = est.where(F.col("approx") < 200).select(F.col("zipcode").alias("_z"))
-    exact = (recs.join(small, recs["zipcode"].eqNullSafe(small["_z"]), "left_semi")
-             .groupBy("zipcode").agg(F.count_distinct("id").alias("exact")))
-    exact = exact.select(F.col("zipcode").alias("_e"), "exact")
-    return (est.join(exact, est["zipcode"].eqNullSafe(exact["_e"]), "left")
-            .select("zipcode", "n_sales",
-                    F.coalesce("exact", "approx").cast("long").alias("approx_houses")))
+    return (recs.groupBy("zipcode", "id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("zipcode").agg(F.sum("n").alias("n_sales"), F.count("id").alias("approx_houses")))
 
 
 def trimmed_zipcode_price_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -35,21 +35,22 @@ CSV_NAMES = [n for n, _ in SALE_CSV_COLUMNS]
 N_FIELDS = len(CSV_NAMES)
 
 # One field up to an unquoted comma, anchored where the previous match ended.
-_FIELD = r'\G([^",]*(?:"[^"]*"[^",]*)*),'
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATE = r"^[0-9]{8}T000000$"
+# Possessive, so that a line with very many quotes needs no deeper stack.
+_FIELD = r'\G([^",]*+(?:"[^"]*+"[^",]*+)*+),'
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DATE = r"^[0-9]{8}T000000\z"
 
 REASONS = ["field_count", "bad_id", "bad_date", "bad_value"]
 
 
 def _strip_blanks(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
 
 
 def split_fields(line: Column) -> Column:
     """The raw fields of a line: split on commas outside double quotes."""
-    body = F.regexp_replace(line, "\r$", "")
+    body = F.regexp_replace(line, r"\r\z", "")
     found = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(_FIELD), 1)
     used = F.aggregate(found, F.lit(0), lambda acc, f: acc + F.length(f) + 1)
     rest = F.substring(body, used + 1, 1 << 30)
@@ -82,7 +83,7 @@ def tokenized(lines: DataFrame) -> DataFrame:
     the regular-expression split runs once per line, however many later
     expressions read its fields.
     """
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.transform(split_fields(F.col("line")), clean_field)
     one = F.array(F.struct(body.alias("_body"), fields.alias("_f")))
     return lines.select("file_name", "line_no", "line", F.inline(one))

@@ -74,14 +74,17 @@ def daily_sales_watermarked_stream(stream: DataFrame, out_path: str, checkpoint:
     """Daily counts and mean price, emitted once the event-time watermark
     (latest sale day seen minus ``lateness``) passes the day; records arriving
     after their day was emitted are dropped.  Duplicate state is bounded by the
-    watermark too.  Each batch appends the days it finalises."""
-    events = stream.withColumn("event_time", sale_day("date").cast("timestamp"))
+    watermark too.  Each batch appends the days it finalises.  Days are placed on
+    the time line at midnight UTC, where windows of a day begin, so the session's
+    time zone doesn't matter."""
+    seconds = F.unix_date(sale_day("date")).cast("long") * 86400
+    events = stream.withColumn("event_time", F.timestamp_seconds(seconds))
     result = (events.withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark(["sale_id"])
               .groupBy(F.window("event_time", "1 day").alias("w"))
               .agg(F.count(F.lit(1)).alias("n_sales"), F.count("price").alias("n_priced"),
                    F.avg("price").alias("avg_price"))
-              .select(F.to_date(F.col("w.start")).alias("sale_day"), "n_sales", "n_priced",
+              .select(F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int")).alias("sale_day"), "n_sales", "n_priced",
                       "avg_price"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -109,6 +112,7 @@ def renovation_impact_stream(stream: DataFrame, out_path: str, checkpoint: str,
                   F.max("yr_built").alias("max_built")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         latest = batch.agg(F.max("max_built")).first()[0]
         cohort = F.when(~F.col("unknown"), F.col("known_flag")).otherwise(
             flag(F.lit(latest).cast("int") > F.col("built")))
@@ -122,6 +126,7 @@ def renovation_impact_stream(stream: DataFrame, out_path: str, checkpoint: str,
         out = merged.select("IsRenovated", "AveragePrice",
                             F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1))).alias("PriceStdDev"))
         out.write.mode("overwrite").parquet(out_path)
+        batch.unpersist()
     return _start(parts, out_path, checkpoint, "complete", write, available_now)
 
 
@@ -133,11 +138,13 @@ def extreme_groups_stream(stream: DataFrame, out_path: str, checkpoint: str,
              .agg(F.avg("price").alias("avg_price")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         low, high = approx_cutoffs(batch, "avg_price")
         keep_tails(batch, low, high).write.mode("overwrite").parquet(out_path)
+        batch.unpersist()
     return _start(means, out_path, checkpoint, "complete", write, available_now)
 
 
 def read_result(spark: SparkSession, out_path: str) -> DataFrame:
-    """The result table a stream wrote last."""
-    return spark.read.parquet(out_path)
+    """The result table a stream wrote last, without the names of its batch folders."""
+    return spark.read.parquet(out_path).drop("batch")

@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -23,15 +24,15 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = (SparkSession.builder.master("local[*]").appName("hedonic-tests")
+    builder = (SparkSession.builder.master("local[*]").appName("hedonic-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
-               .config("spark.driver.memory", "6g")
-               .getOrCreate())
+               .config("spark.driver.memory", "6g"))
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hedonic-ckpt-"))
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hedonic-ckpt-"))
     yield session
 
 
