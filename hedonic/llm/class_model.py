@@ -37,7 +37,7 @@ ENDINGS = 200
 TABLE_WORDS = 2**19
 SWEEPS = 8
 _END = np.int64(1)     # stands for the end of a text among word hashes
-_PART = 8_000_000      # bytes of text counted at a time
+_PART = 4_000_000      # bytes of text counted at a time
 
 
 def _words(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -53,7 +53,7 @@ def ngram_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
 def _range_counts(docs: DataFrame, k: int) -> DataFrame:
     """Per hash range, the n-grams of some documents and how many have each."""
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for _, part in text_slices(batch.column(0), 16_000_000):
+        for _, part in text_slices(batch.column(0), 6_000_000):
             sets = list(ngram_sets(part, k))
             grams, counts = np.unique(np.concatenate(sets), return_counts=True)
             short = (grams >> np.uint64(32 - RANGE_BITS)).astype(np.uint32)

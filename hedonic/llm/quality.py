@@ -81,7 +81,7 @@ def _counts(docs: DataFrame) -> DataFrame:
         languages = np.array(batch.column(0).to_pylist(), object)
         for language in set(languages):
             own = batch.column(1).filter(pa.array(languages == language))
-            for _, part in text_slices(own, 8_000_000):
+            for _, part in text_slices(own, 4_000_000):
                 gram, count = np.unique(grams(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([language] * len(gram), pa.string()), pa.array(gram.astype(np.int32)),

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hedonic.session import scratch_path
 from hedonic.sources.tables import table_path
 
+BATCH_BYTES = "8m"
+
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` below ``root``, a folder or any Hadoop URI."""
@@ -28,7 +30,12 @@ def kept(df: DataFrame, purpose: str) -> DataFrame:
 
 def map_arrow(df: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
               schema: str) -> DataFrame:
-    """``rows`` applied to each Arrow batch of ``df`` in parallel."""
+    """``rows`` applied to each Arrow batch of ``df`` in parallel.
+
+    The session is told to keep batches to ``BATCH_BYTES``, because tasks hold the
+    texts of a batch several times over while they work on it.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from rows(batch)

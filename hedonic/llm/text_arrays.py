@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at a time; a longer text is handled alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -154,7 +154,7 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, k: int) -> tuple[np.nda
         return np.zeros(0, np.uint64), at
     factors = _powers(0xC2B2AE3D27D4EB4F, k + 1)
     whole = np.zeros(max(len(words) - k + 1, 0), np.uint64)
-    for j in range(k):
+    for j in range(k if len(whole) else 0):
         whole += words[j:len(words) - k + 1 + j] * factors[j + 1]
     out = np.empty(int(at[-1]), np.uint64)
     text = np.repeat(np.arange(len(runs)), runs)
