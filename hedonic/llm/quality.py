@@ -256,9 +256,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
                     "n_dup_lines long, n_repeat_words long, base_failed boolean, log_perplexity double"),
         "quality")
     fair = scored.where("not base_failed")
-    middle = fair.groupBy("language").agg(F.percentile_approx("log_perplexity", 0.5, 10000).alias("middle"))
+    # Medians of rounded values: exact, the same in every run, and few values to count.
+    middle = fair.groupBy("language").agg(F.percentile(F.round("log_perplexity", 3), F.lit(0.5)).alias("middle"))
     spread = (fair.join(middle, "language").groupBy("language", "middle")
-              .agg(F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("middle")), 0.5, 10000).alias("spread"))
+              .agg(F.percentile(F.round(F.abs(F.col("log_perplexity") - F.col("middle")), 3), F.lit(0.5)).alias("spread"))
               .withColumn("width", F.greatest(F.col("spread") * BAND, F.lit(LEAST_BAND))))
     bands = spread.select("language", (F.col("middle") - F.col("width")).alias("low"),
                           (F.col("middle") + F.col("width")).alias("high"))
