@@ -3,12 +3,12 @@
 Pass one is a small eager aggregate: count, mean, minimum and maximum of each
 column (over the rows where its partner is known, when either side can be
 null).  Its result is a few numbers per column and is all that reaches the
-driver.  Pass two is one lazy aggregate of centred cross-product sums with
-those means as literals -- never one job per feature.  Centring keeps sums of
+driver.  Pass two is one aggregate of centred cross-product sums with those
+means as literals -- never one job per feature -- and again one row of sums is
+fetched, from which the correlations follow.  Centring keeps sums of
 large values (years, coordinates) from cancelling, and a column whose minimum
 equals its maximum has zero variance exactly, so its correlation is null
-rather than rounding noise.  The one-row result is turned into rows with
-``inline``.
+rather than rounding noise.
 
 Grouped correlations (one per zipcode, say) cannot use global means, so they
 use Spark's covariance and deviation aggregates, which merge the moments with
@@ -17,21 +17,22 @@ the stable pairwise update in a single grouped pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hedonic.functions.columns import clamp_unit, col, pearson
+from hedonic.functions.columns import col, pearson
 
 Side = tuple[str, "str | None"]
 
 
 def pearson_pass(df: DataFrame, pairs: Sequence[tuple[str, str]],
-                 shift_from: DataFrame | None = None) -> DataFrame:
-    """One-row DataFrame with ``c{i}`` (the correlation, clamped to [-1, 1], null
-    for fewer than two complete rows or a zero-variance side) and ``n{i}`` (the
-    number of rows where both are known) for each pair ``i``.
+                 shift_from: DataFrame | None = None) -> list[tuple[float | None, int]]:
+    """For each pair its correlation (within [-1, 1]; none for fewer than two
+    complete rows or a zero-variance side) and the number of rows where both are
+    known.
 
     ``shift_from`` may be the same rows before de-duplication: the shift only has
     to be near the mean (the second pass corrects for it exactly) and minimum
@@ -65,29 +66,37 @@ def pearson_pass(df: DataFrame, pairs: Sequence[tuple[str, str]],
     sums: list[Column] = []
     names: dict[tuple, str] = {}
 
-    def add(key: tuple, expr: Column) -> Column:
+    def add(key: tuple, expr: Column) -> str:
         if key not in names:
             names[key] = f"s{len(names)}"
             sums.append(expr.alias(names[key]))
-        return F.col(names[key])
+        return names[key]
 
-    out = []
-    for i, ((a, b), (ka, kb)) in enumerate(zip(pairs, keyed)):
+    places = []
+    for (a, b), (ka, kb) in zip(pairs, keyed):
         partial = ka[1] is not None or kb[1] is not None
-        both = (col(a).isNotNull() & col(b).isNotNull()) if partial else F.lit(True)
-        da = F.when(both, col(a).cast("double") - F.lit(shift[ka]))
-        db = F.when(both, col(b).cast("double") - F.lit(shift[kb]))
+        da, db = (col(c).cast("double") - F.lit(shift[k]) for c, k in ((a, ka), (b, kb)))
+        if partial:
+            both = col(a).isNotNull() & col(b).isNotNull()
+            da, db = F.when(both, da), F.when(both, db)
         scope = (a, b) if partial else None
-        n = add(("n", scope), F.count(da) if partial else F.count(F.lit(1)))
-        sa, sb = add(("s", ka, scope), F.sum(da)), add(("s", kb, scope), F.sum(db))
-        saa, sbb = add(("ss", ka, scope), F.sum(da * da)), add(("ss", kb, scope), F.sum(db * db))
-        sab = add(("ab", ka, kb, scope), F.sum(da * db))
-        cov = sab - sa * sb / n
-        var_a, var_b = saa - sa * sa / n, sbb - sb * sb / n
-        ok = (n >= 2) & F.lit(not (const[ka] or const[kb])) & (var_a > 0) & (var_b > 0)
-        out += [clamp_unit(F.when(ok, cov / F.sqrt(var_a * var_b))).alias(f"c{i}"),
-                n.alias(f"n{i}")]
-    return df.agg(*sums).select(*out)
+        places.append((
+            add(("n", scope), F.count(da) if partial else F.count(F.lit(1))),
+            add(("s", ka, scope), F.sum(da)), add(("s", kb, scope), F.sum(db)),
+            add(("ss", ka, scope), F.sum(da * da)), add(("ss", kb, scope), F.sum(db * db)),
+            add(("ab", ka, kb, scope), F.sum(da * db))))
+    total = df.agg(*sums).first().asDict()
+
+    out = []
+    for (ka, kb), names_of_pair in zip(keyed, places):
+        n, sa, sb, saa, sbb, sab = (total[name] for name in names_of_pair)
+        found = None
+        if n >= 2 and not (const[ka] or const[kb]):
+            var_a, var_b = saa - sa * sa / n, sbb - sb * sb / n
+            if var_a > 0 and var_b > 0:
+                found = max(-1.0, min(1.0, (sab - sa * sb / n) / math.sqrt(var_a * var_b)))
+        out.append((found, n))
+    return out
 
 
 def target_correlations(df: DataFrame, target: str, features: Sequence[str],
@@ -97,11 +106,12 @@ def target_correlations(df: DataFrame, target: str, features: Sequence[str],
 
     Null when either side has zero variance or there are fewer than two rows.
     """
-    if by:
-        aggs = [pearson(target, f).alias(f"c{i}") for i, f in enumerate(features)]
-        wide = df.groupBy(*[col(b) for b in by]).agg(*aggs)
-    else:
-        wide = pearson_pass(df, [(target, f) for f in features], shift_from)
+    if not by:
+        found = pearson_pass(df, [(target, f) for f in features], shift_from)
+        return df.sparkSession.createDataFrame(
+            [(f, c) for f, (c, _) in zip(features, found)], "Feature string, Correlation double")
+    aggs = [pearson(target, f).alias(f"c{i}") for i, f in enumerate(features)]
+    wide = df.groupBy(*[col(b) for b in by]).agg(*aggs)
     pairs = F.array(*[F.struct(F.lit(f).alias("Feature"), F.col(f"c{i}").alias("Correlation"))
                       for i, f in enumerate(features)])
     return wide.select(*[col(b) for b in by], F.inline(pairs))
@@ -111,10 +121,9 @@ def complete_pair_correlations(df: DataFrame, target: str, features: Sequence[st
                                shift_from: DataFrame | None = None) -> DataFrame:
     """Like :func:`target_correlations`, but each feature only over rows where it
     and the target are known, with that row count as ``n_pairs``."""
-    wide = pearson_pass(df, [(target, f) for f in features], shift_from)
-    pairs = F.array(*[F.struct(F.lit(f).alias("Feature"), F.col(f"c{i}").alias("Correlation"),
-                               F.col(f"n{i}").alias("n_pairs")) for i, f in enumerate(features)])
-    return wide.select(F.inline(pairs))
+    found = pearson_pass(df, [(target, f) for f in features], shift_from)
+    return df.sparkSession.createDataFrame(
+        [(f, c, n) for f, (c, n) in zip(features, found)], "Feature string, Correlation double, n_pairs long")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str],
@@ -123,10 +132,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str],
     columns, ``feature_a`` first in byte order."""
     names = sorted(columns, key=lambda s: s.encode("utf-8"))
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    wide = pearson_pass(df, pairs, shift_from)
-    rows = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                              F.col(f"c{i}").alias("correlation")) for i, (a, b) in enumerate(pairs)])
-    return wide.select(F.inline(rows))
+    found = pearson_pass(df, pairs, shift_from)
+    return df.sparkSession.createDataFrame(
+        [(a, b, c) for (a, b), (c, _) in zip(pairs, found)],
+        "feature_a string, feature_b string, correlation double")
 
 
 def rank_by_correlation(df: DataFrame, by: Sequence[str] = (), value: str = "Correlation",

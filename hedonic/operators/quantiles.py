@@ -37,6 +37,10 @@ def nearest_rank_quantiles(df: DataFrame, value: str | Column, probs: Mapping[st
     Returns one row per group with at least one non-null value: the ``by``
     columns, ``count_name`` (the number of non-null values) and one double
     column per entry of ``probs``.  With ``by`` empty there is at most one row.
+
+    ``by`` takes keys from a bounded list, such as calendar months or five-digit
+    zipcodes: the few numbers kept for each are broadcast, so that the values of a
+    group that holds much of the table are never shuffled to one place.
     """
     names = list(probs)
     ps = [float(probs[k]) for k in names]
@@ -64,7 +68,7 @@ def nearest_rank_quantiles(df: DataFrame, value: str | Column, probs: Mapping[st
             return left.select("*", *[packed.getField(c).alias(c) for c in cols])
         r = right.select(*[F.col(a).alias(f"_r{a}") for a in g], *cols)
         cond = [left[a].eqNullSafe(r[f"_r{a}"]) for a in g]
-        return left.join(r, cond, "inner").drop(*[f"_r{a}" for a in g])
+        return left.join(F.broadcast(r), cond, "inner").drop(*[f"_r{a}" for a in g])
 
     # Pass 2: validate each bracket by exact counts.
     with_bounds = attach(vals, summary, ["_n", "_k", "_lo", "_hi"])

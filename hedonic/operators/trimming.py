@@ -8,7 +8,8 @@ passing all conditions so far, so the state carried between passes is tiny:
 per group, the list of ``(m, s)`` of the passes that ran.  The values
 themselves are first collapsed to ``(group, value, multiplicity)``, so repeated
 prices cost nothing, and no group is ever gathered into one task: each pass is
-a grouped aggregation with map-side partial sums.
+a grouped aggregation with map-side partial sums.  Groups come from a bounded
+list, such as zipcodes, so their state is broadcast to the values.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def sigma_clip(df: DataFrame, group: str, value: str, k: float = 3.0) -> DataFra
 
     while state.where(~F.col("done")).limit(1).count() > 0:
         active = state.where(~F.col("done")).select(F.col("g").alias("ag"), "conds", F.col("m").alias("shift"))
-        kept = (values.join(active, values["g"].eqNullSafe(active["ag"]), "inner")
+        kept = (values.join(F.broadcast(active), values["g"].eqNullSafe(active["ag"]), "inner")
                 .where(F.forall("conds", lambda x: F.abs(F.col("v") - x.getField("m")) <= k * x.getField("s"))))
         # Sums about the previous pass's mean (0 at first): one aggregation per
         # pass, and centring near the mean keeps the squares from cancelling.

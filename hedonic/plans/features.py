@@ -162,7 +162,7 @@ def _q(c: str) -> str:
 _RAW = [f for f in PRICE_FEATURES if f not in ("yr_renovated", "IsRenovated")]
 
 # Renovation records in DuckDB: priced, one row per sale, imputed, flagged.
-_RENOVATION_RECORDS_SQL = """
+RENOVATION_RECORDS_SQL = """
 recs AS (SELECT DISTINCT ON (sale_id) * FROM house_sales WHERE price IS NOT NULL),
 m AS (SELECT max(yr_built) AS my FROM recs),
 ren AS (
@@ -170,7 +170,7 @@ ren AS (
          CASE WHEN coalesce(yr_renovated, m.my) > yr_built THEN 1 ELSE 0 END AS is_ren
   FROM recs, m)"""
 
-_PREPARED_SQL = _RENOVATION_RECORDS_SQL + """,
+_PREPARED_SQL = RENOVATION_RECORDS_SQL + """,
 prep AS (
   SELECT sale_id, zipcode AS grp, price, """ + ", ".join(
     [f"coalesce({_q(c)}, 0) AS {_q(c)}" for c in _RAW]
@@ -188,7 +188,7 @@ FROM c
 
 TOP_PRICE_FEATURES_SQL = f"SELECT * FROM ({PRICE_FEATURE_RANKING_SQL}) WHERE rank <= 5"
 
-PRICE_FEATURE_RANKING_COMPLETE_PAIRS_SQL = "WITH " + _RENOVATION_RECORDS_SQL + """,
+PRICE_FEATURE_RANKING_COMPLETE_PAIRS_SQL = "WITH " + RENOVATION_RECORDS_SQL + """,
 prep AS (SELECT price, """ + ", ".join(
     [_q(c) for c in _RAW] + ['yr_ren AS "yr_renovated"', 'is_ren AS "IsRenovated"']) + """ FROM ren),
 c AS (""" + "\n  UNION ALL ".join(

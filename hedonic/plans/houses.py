@@ -24,6 +24,51 @@ def house_resale_gains(spark: SparkSession, root: str) -> DataFrame:
                     F.datediff(sale_day("date"), sale_day("prev_date")).cast("int").alias("days_between")))
 
 
+def resale_gain_by_renovation(spark: SparkSession, root: str) -> DataFrame:
+    """Price change between consecutive sales of a house, apart for houses on which
+    permitted work was finished in between (after the earlier sale day, up to the later).
+
+    The latest finished work by each sale day is found among distinct days of a house,
+    so neither many permits nor many sales of one house multiply rows.
+    """
+    resales = house_resale_gains(spark, root).withColumn("day", sale_day("date"))
+    finished = (read_table(spark, root, "house_renovations").where(F.col("finished_on").isNotNull())
+                .select("id", F.col("finished_on").alias("day"), F.col("finished_on").alias("done")))
+    days = (resales.select("id", "day", F.lit(None).cast("date").alias("done")).unionByName(finished)
+            .groupBy(F.col("id").alias("house"), F.col("day").alias("on")).agg(F.max("done").alias("done")))
+    so_far = Window.partitionBy("house").orderBy("on").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = days.select("house", "on", F.max("done").over(so_far).alias("latest"))
+    joined = resales.join(latest, (resales["id"] == latest["house"]) & (resales["day"] == latest["on"]), "left")
+    renovated = F.coalesce(F.col("latest") > sale_day("prev_date"), F.lit(False))
+    return joined.groupBy(renovated.alias("renovated")).agg(
+        F.count(F.lit(1)).alias("n_resales"), F.count("price_change").alias("n_priced"),
+        F.avg("price_change").alias("avg_price_change"),
+        F.avg(F.when(F.col("prev_price") > 0, 100 * F.col("price_change") / F.col("prev_price")))
+        .alias("avg_change_pct"))
+
+
+def sale_price_vs_comparables(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    """Each sale's price per square foot against the mean of those sold in its zipcode
+    in the ``days`` days before, to find houses sold far from their local market.
+
+    Sales are summed per zipcode and day; the window runs over these sums, and each
+    sale then joins its own day, so a busy zipcode is spread over its days.
+    """
+    recs = sale_records(read_table(spark, root, "house_sales"), ["date", "price", "sqft_living", "zipcode"])
+    recs = (recs.where("price is not null and zipcode is not null and sqft_living > 0")
+            .select("sale_id", "zipcode", F.unix_date(sale_day("date")).alias("day"),
+                    (F.col("price") / F.col("sqft_living")).alias("price_per_sqft")))
+    daily = recs.where("day is not null").groupBy(F.col("zipcode").alias("area"), F.col("day").alias("on")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price_per_sqft").alias("total"))
+    before = Window.partitionBy("area").orderBy("on").rangeBetween(-days, -1)
+    local = daily.select("area", "on", F.sum("n").over(before).alias("n"), F.sum("total").over(before).alias("total"))
+    mean = F.col("total") / F.col("n")
+    return (recs.join(local, (recs["zipcode"] == local["area"]) & (recs["day"] == local["on"]), "left")
+            .select("sale_id", "price_per_sqft", F.coalesce("n", F.lit(0)).cast("long").alias("n_comparables"),
+                    mean.alias("comparable_price_per_sqft"),
+                    F.try_divide("price_per_sqft", F.when(mean != 0, mean)).alias("price_ratio")))
+
+
 def house_latest_sale(spark: SparkSession, root: str) -> DataFrame:
     """The latest sale record of every house (greatest date, then sale_id) with
     the number of its sales; a grouped max_by, combined map-side."""
@@ -164,6 +209,27 @@ SELECT id, sale_id, date, price, prev_sale_id, prev_date, prev_price, price - pr
 FROM o WHERE prev_sale_id IS NOT NULL
 """
 
+RESALE_GAIN_BY_RENOVATION_SQL = "WITH g AS (" + HOUSE_RESALE_GAINS_SQL + """),
+r AS (SELECT *, EXISTS (SELECT 1 FROM house_renovations p WHERE p.id = g.id
+                        AND p.finished_on > strptime(substr(g.prev_date, 1, 8), '%Y%m%d')
+                        AND p.finished_on <= strptime(substr(g.date, 1, 8), '%Y%m%d')) AS renovated FROM g)
+SELECT renovated, count(*) AS n_resales, count(price_change) AS n_priced, avg(price_change) AS avg_price_change,
+       avg(CASE WHEN prev_price > 0 THEN 100 * price_change / prev_price END) AS avg_change_pct
+FROM r GROUP BY renovated
+"""
+
+SALE_PRICE_VS_COMPARABLES_SQL = """
+WITH recs AS (SELECT sale_id, zipcode, price / sqft_living AS p,
+                     CAST(strptime(substr(date, 1, 8), '%Y%m%d') AS DATE) AS d
+              FROM (SELECT DISTINCT ON (sale_id) * FROM house_sales)
+              WHERE price IS NOT NULL AND zipcode IS NOT NULL AND sqft_living > 0)
+SELECT a.sale_id, any_value(a.p) AS price_per_sqft, count(b.p) AS n_comparables,
+       avg(b.p) AS comparable_price_per_sqft,
+       CASE WHEN avg(b.p) <> 0 THEN any_value(a.p) / avg(b.p) END AS price_ratio
+FROM recs a LEFT JOIN recs b ON a.zipcode = b.zipcode AND b.d BETWEEN a.d - 90 AND a.d - 1
+GROUP BY a.sale_id
+"""
+
 HOUSE_LATEST_SALE_SQL = """
 WITH recs AS (SELECT DISTINCT ON (sale_id) * FROM house_sales),
 r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY date DESC, sale_id DESC) AS k,

@@ -66,11 +66,21 @@ SALE_CSV_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType(), True),
 ])
 
+HOUSE_RENOVATIONS_SCHEMA = T.StructType([
+    T.StructField("permit_id", T.LongType(), True),
+    T.StructField("id", T.LongType(), True),
+    T.StructField("issued_on", T.DateType(), True),
+    T.StructField("finished_on", T.DateType(), True),
+    T.StructField("work", T.StringType(), True),
+    T.StructField("cost", T.DoubleType(), True),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "house_sales": HOUSE_SALES_SCHEMA,
     "sale_updates": SALE_UPDATES_SCHEMA,
     "zip_areas": ZIP_AREAS_SCHEMA,
     "sale_csv_lines": SALE_CSV_LINES_SCHEMA,
+    "house_renovations": HOUSE_RENOVATIONS_SCHEMA,
 }
 
 SALE_COLUMNS: list[str] = [f.name for f in HOUSE_SALES_SCHEMA.fields]

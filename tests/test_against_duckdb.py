@@ -5,7 +5,8 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from hedonic.plans import extremes, features, houses, matrices, renovation, summaries, updates
+from hedonic.plans import (extremes, features, houses, matrices, preparation, renovation,
+                           summaries, updates)
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -37,6 +38,12 @@ CASES = [
     (summaries.monthly_price_trend, summaries.MONTHLY_PRICE_TREND_SQL),
     (summaries.zipcode_price_summary, summaries.ZIPCODE_PRICE_SUMMARY_SQL),
     (houses.house_resale_gains, houses.HOUSE_RESALE_GAINS_SQL),
+    (houses.resale_gain_by_renovation, houses.RESALE_GAIN_BY_RENOVATION_SQL),
+    (houses.sale_price_vs_comparables, houses.SALE_PRICE_VS_COMPARABLES_SQL),
+    (matrices.zipcode_price_per_sqft_trend, matrices.ZIPCODE_PRICE_PER_SQFT_TREND_SQL),
+    (matrices.location_effect_by_build_year, matrices.LOCATION_EFFECT_BY_BUILD_YEAR_SQL),
+    (preparation.feature_outlier_report, preparation.FEATURE_OUTLIER_REPORT_SQL),
+    (preparation.standardized_sale_features, preparation.STANDARDIZED_SALE_FEATURES_SQL),
     (houses.house_latest_sale, houses.HOUSE_LATEST_SALE_SQL),
     (houses.top_sales_per_zipcode, houses.TOP_SALES_PER_ZIPCODE_SQL),
     (houses.zipcode_price_rank, houses.ZIPCODE_PRICE_RANK_SQL),
@@ -50,7 +57,7 @@ CASES = [
     (updates.update_arrival_lateness, updates.UPDATE_ARRIVAL_LATENESS_SQL),
 ]
 
-TABLES = ["house_sales", "sale_updates", "zip_areas", "sale_csv_lines"]
+TABLES = ["house_sales", "sale_updates", "zip_areas", "sale_csv_lines", "house_renovations"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
