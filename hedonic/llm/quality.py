@@ -255,15 +255,18 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         docs, rows, f"doc_id {kind}, language string, n_words long, word_chars long, n_symbols long, "
                     "n_dup_lines long, n_repeat_words long, base_failed boolean, log_perplexity double"),
         "quality")
-    fair = scored.where("not base_failed")
-    # Medians of rounded values: exact, the same in every run, and few values to count.
-    middle = fair.groupBy("language").agg(F.percentile(F.round("log_perplexity", 3), F.lit(0.5)).alias("middle"))
-    spread = (fair.join(middle, "language").groupBy("language", "middle")
-              .agg(F.percentile(F.round(F.abs(F.col("log_perplexity") - F.col("middle")), 3), F.lit(0.5)).alias("spread"))
+    # Medians of rounded values: exact, the same in every run.  Equal values are counted
+    # first, so no task meets all documents of a common language.
+    fair = (scored.where("not base_failed")
+            .groupBy("language", F.round("log_perplexity", 3).alias("value")).agg(F.count("*").alias("n")))
+    middle = fair.groupBy("language").agg(F.percentile("value", F.lit(0.5), F.col("n")).alias("middle"))
+    spread = (fair.join(F.broadcast(middle), "language").groupBy("language", "middle")
+              .agg(F.percentile(F.round(F.abs(F.col("value") - F.col("middle")), 3), F.lit(0.5), F.col("n")).alias("spread"))
               .withColumn("width", F.greatest(F.col("spread") * BAND, F.lit(LEAST_BAND))))
     bands = spread.select("language", (F.col("middle") - F.col("width")).alias("low"),
                           (F.col("middle") + F.col("width")).alias("high"))
-    return (scored.join(bands, "language", "left")
+    # One row per language, each of which has a model in memory already.
+    return (scored.join(F.broadcast(bands), "language", "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(
                 F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(False)))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
