@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MOST_COPIES = 20
 _STEPS = 1_000_000
 
 
 def labelled_sample(docs: DataFrame, label: str, most: int) -> DataFrame:
-    """About ``most`` rows of ``docs`` for each value of ``label``, or all there are.
+    """``text`` and ``label`` of about ``most`` rows of ``docs`` for each value of ``label``, or all there are.
 
     Rows are chosen by a hash of their text, so the choice is the same whenever it
-    is made and copies of a text don't crowd out others.
+    is made.  A text with the same label comes ``MOST_COPIES`` times at most, so one that
+    a third of all rows share can't swell the sample.
     """
     size = docs.groupBy(label).agg(F.count("*").alias("size"))
     place: Column = F.pmod(F.xxhash64("text"), F.lit(_STEPS))
-    return (docs.join(size, label).where(place * F.col("size") < F.lit(most * _STEPS)).drop("size"))
+    chosen = docs.join(size, label).where(place * F.col("size") < F.lit(most * _STEPS))
+    copies = F.array_repeat("text", F.least(F.count("*"), F.lit(MOST_COPIES)).cast("int"))
+    return chosen.groupBy("text", label).agg(copies.alias("copies")).select(F.explode("copies").alias("text"), label)

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hedonic.llm.samples import MOST_COPIES, labelled_sample
 from hedonic.llm import (byte_pairs, class_model, decontamination, language_id, main_text, ngram_join,
                          personal_data, quality, secret_scan, toxicity)
 from hedonic.llm.text_arrays import Words
@@ -245,3 +246,10 @@ def test_personal_data(spark):
     clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(docs).collect()}
     assert [clean[i] for i in range(len(ODD))] == ODD
     assert personal_data.without_personal_data(docs).columns == docs.columns
+
+
+def test_sample_bounds_copies(spark):
+    rows = [("the same text", 1)] * 500 + [(f"text {i}", i % 2) for i in range(40)]
+    found = labelled_sample(spark.createDataFrame(rows, "text string, label int"), "label", 10_000).collect()
+    assert sum(r["text"] == "the same text" for r in found) == MOST_COPIES
+    assert sorted(r["text"] for r in found if r["text"] != "the same text") == sorted(f"text {i}" for i in range(40))
