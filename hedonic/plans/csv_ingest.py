@@ -3,15 +3,16 @@ the types inference would pick, and a write/read round trip of the sales."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.operators.records import sale_records
 from hedonic.session import scratch_path
 from hedonic.sources.csv_files import read_csv, write_csv
-from hedonic.sources.delivered_csv import (fields_of_full_lines, inferred_types, kept_copies,
-                                           loaded_rows, parse_lines, quarantined)
+from hedonic.sources.delivered_csv import (fields_of_full_lines, inferred_types, loaded_rows,
+                                           parse_lines, quarantined)
 from hedonic.sources.tables import HOUSE_SALES_SCHEMA, read_table
+from hedonic.sources.versions import publish
 
 
 def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -19,10 +20,17 @@ def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sale_csv_lines")
 
 
-def sales_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
+def sales_csv_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Typed sale rows from the delivered lines: headers and blanks skipped,
-    malformed lines rejected, repeated deliveries kept once (first copy)."""
-    return loaded_rows(parse_lines(delivered_lines(spark, root)))
+    malformed lines rejected, repeated deliveries kept once (first copy).
+
+    They are written as the next version of the table ``loaded`` in ``folder`` (by
+    default a new one below the checkpoint root), and rejected lines as that of
+    ``quarantine``.  Both come from all delivered lines, so ingesting the same files
+    again adds no rows."""
+    folder = folder or scratch_path(spark, "sales_csv_ingest")
+    publish(sales_csv_quarantine(spark, root), f"{folder}/quarantine")
+    return publish(loaded_rows(parse_lines(delivered_lines(spark, root))), f"{folder}/loaded")
 
 
 def sales_csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -38,31 +46,18 @@ def sales_csv_inferred_schema(spark: SparkSession, root: str) -> DataFrame:
 def sales_csv_file_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered file: lines, skipped, loaded, repeated and rejected."""
     parsed = parse_lines(delivered_lines(spark, root))
-    copies = kept_copies(parsed).select("file_name", "kept")
-    per_file = parsed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.col("status") == "skipped", 1)).alias("n_skipped"),
-        F.count(F.when(F.col("status") == "rejected", 1)).alias("n_rejected"))
-    kept = copies.groupBy(F.col("file_name").alias("_f")).agg(
-        F.count(F.when(F.col("kept"), 1)).alias("n_loaded"),
-        F.count(F.when(~F.col("kept"), 1)).alias("n_repeated"))
-    return (per_file.join(kept, per_file["file_name"] == kept["_f"], "left")
-            .select("file_name", "n_lines", "n_skipped",
-                    F.coalesce("n_loaded", F.lit(0)).alias("n_loaded"),
-                    F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"), "n_rejected"))
-
-
-def write_ingested(spark: SparkSession, lines: DataFrame, out_root: str) -> dict[str, int]:
-    """Run the ingest and write the typed table and the quarantine as Parquet
-    under ``out_root`` (``loaded`` and ``quarantine``), replacing earlier output.
-
-    The loaded table is recomputed from all delivered lines each time, so
-    ingesting the same files again adds no rows.
-    """
-    parsed = parse_lines(lines)
-    loaded_rows(parsed).write.mode("overwrite").parquet(f"{out_root}/loaded")
-    quarantined(parsed).write.mode("overwrite").parquet(f"{out_root}/quarantine")
-    return {name: spark.read.parquet(f"{out_root}/{name}").count() for name in ("loaded", "quarantine")}
+    none = F.lit(0).cast("long")
+
+    def lines(status: str) -> Column:
+        return F.count(F.when(F.col("status") == status, 1))
+    delivered = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), lines("skipped").alias("n_skipped"), none.alias("n_loaded"),
+        lines("valid").alias("n_valid"), lines("rejected").alias("n_rejected"))
+    loaded = loaded_rows(parsed).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_loaded"))
+    counts = delivered.unionByName(loaded, allowMissingColumns=True).groupBy("file_name").agg(
+        *[F.sum(c).alias(c) for c in delivered.columns[1:]])
+    return counts.select("file_name", "n_lines", "n_skipped", "n_loaded",
+                         (F.col("n_valid") - F.col("n_loaded")).alias("n_repeated"), "n_rejected")
 
 
 def csv_round_trip(records: DataFrame, path: str) -> DataFrame:
@@ -72,11 +67,11 @@ def csv_round_trip(records: DataFrame, path: str) -> DataFrame:
     return read_csv(records.sparkSession, path, HOUSE_SALES_SCHEMA)
 
 
-def sales_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+def sales_csv_roundtrip(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The sale records after a CSV write and a read with the explicit schema.
 
-    The files go to a fresh folder below the session's checkpoint root, which
-    every executor can reach.
+    The files replace those in ``folder``, by default a new one below the session's
+    checkpoint root, which every executor can reach.
     """
     records = sale_records(read_table(spark, root, "house_sales"))
-    return csv_round_trip(records, scratch_path(spark, "csv_roundtrip"))
+    return csv_round_trip(records, folder or scratch_path(spark, "csv_roundtrip"))

@@ -36,7 +36,7 @@ def write_report(spark: SparkSession, root: str, out_root: str) -> DataFrame:
         "q2": (location_year_wide(spark, root), ["zipcode"]),
         "q2_more": (location_year_filled_wide(spark, root), ["zipcode"]),
         "q3": (renovation_price_impact(spark, root), None),
-        "q4": (ranking.repartition(1).sortWithinPartitions("rank").select("Feature", "Correlation"), None),
+        "q4": (ranking.select("Feature", "Correlation"), [F.desc_nulls_last(F.round("Correlation", 12)), "Feature"]),
     }
     counts = []
     for name in OUTPUTS:
@@ -49,9 +49,9 @@ def write_report(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     return spark.createDataFrame(counts, schema)
 
 
-def house_price_report(spark: SparkSession, root: str) -> DataFrame:
-    """Run the batch report into a fresh folder below the checkpoint root."""
-    return write_report(spark, root, scratch_path(spark, "house_price_report"))
+def house_price_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Run the batch report into ``out_root``, by default a new folder below the checkpoint root."""
+    return write_report(spark, root, out_root or scratch_path(spark, "house_price_report"))
 
 
 def findings(spark: SparkSession, root: str) -> DataFrame:
@@ -78,12 +78,13 @@ def as_sales_table(records: DataFrame, root: str) -> str:
 
 def write_csv_price_report(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """The batch run from delivered CSV lines: load them, write the five outputs under
-    ``out_root`` and return the findings."""
-    table = as_sales_table(sales_csv_ingest(spark, root), scratch_path(spark, "csv_price_report"))
+    ``out_root``, loaded and rejected lines under ``delivered`` there, and return the findings."""
+    table = as_sales_table(sales_csv_ingest(spark, root, f"{out_root}/delivered"), scratch_path(spark, "csv_price_report"))
     write_report(spark, table, out_root)
     return findings(spark, table)
 
 
-def csv_price_report(spark: SparkSession, root: str) -> DataFrame:
-    """Run the report on delivered CSV lines into a fresh folder below the checkpoint root."""
-    return write_csv_price_report(spark, root, scratch_path(spark, "csv_price_report"))
+def csv_price_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Run the report on delivered CSV lines into ``out_root``, by default a new folder
+    below the checkpoint root."""
+    return write_csv_price_report(spark, root, out_root or scratch_path(spark, "csv_price_report"))

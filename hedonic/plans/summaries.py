@@ -10,7 +10,9 @@ from hedonic.functions.columns import col, sale_month
 from hedonic.operators.quantiles import nearest_rank_quantiles
 from hedonic.operators.records import sale_records
 from hedonic.operators.trimming import sigma_clip
+from hedonic.session import scratch_path
 from hedonic.sources.tables import read_table
+from hedonic.sources.versions import publish
 
 PREVIEW_ROWS = 20
 BIN_WIDTH = 50_000.0
@@ -58,9 +60,13 @@ def sales_preview(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "house_sales").limit(PREVIEW_ROWS)
 
 
-def house_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """One row per sale record: repeated deliveries are identical, any copy serves."""
-    return sale_records(read_table(spark, root, "house_sales"))
+def house_sales_dedup(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One row per sale record: repeated deliveries are identical, any copy serves.
+
+    Written as the next version of the table in ``folder``, by default a new one below
+    the checkpoint root."""
+    records = sale_records(read_table(spark, root, "house_sales"))
+    return publish(records, folder or scratch_path(spark, "house_sales_dedup"))
 
 
 def price_distribution(spark: SparkSession, root: str) -> DataFrame:

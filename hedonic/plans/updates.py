@@ -9,25 +9,24 @@ from hedonic.functions.columns import hours_between, utc_day
 from hedonic.operators.changes import (CHANGED_FIELDS, apply_net_changes, net_changes,
                                        normalized_changes, orphan_changes)
 from hedonic.operators.records import sale_records
+from hedonic.session import scratch_path
 from hedonic.sources.tables import read_table
+from hedonic.sources.versions import publish
 
 
-def known_changes(spark: SparkSession, root: str, records: DataFrame) -> DataFrame:
-    """Normalised changes whose sale exists among ``records``."""
-    changes = normalized_changes(read_table(spark, root, "sale_updates"))
-    known = records.select(F.col("sale_id").alias("_k"))
-    return changes.join(known, changes["sale_id"] == known["_k"], "left_semi")
-
-
-def sale_updates_merge(spark: SparkSession, root: str) -> DataFrame:
+def sale_updates_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The current version of every sale after corrections and deletions.
 
-    Records and net changes are both aggregated by sale_id, so the join that
-    applies them needs no further shuffle of either side.
+    It is written as the next version of the table ``sales`` in ``folder`` (by default
+    a new one below the checkpoint root), and changes that name no known sale as that
+    of ``unknown_sales``.  Records and net changes are both aggregated by sale_id, so
+    the join that applies them needs no further shuffle of either side.
     """
+    folder = folder or scratch_path(spark, "sale_updates_merge")
+    publish(sale_updates_orphans(spark, root), f"{folder}/unknown_sales")
     records = sale_records(read_table(spark, root, "house_sales"))
     changes = normalized_changes(read_table(spark, root, "sale_updates"))
-    return apply_net_changes(records, net_changes(changes))
+    return publish(apply_net_changes(records, net_changes(changes)), f"{folder}/sales")
 
 
 def sale_updates_orphans(spark: SparkSession, root: str) -> DataFrame:
@@ -57,46 +56,39 @@ def update_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
                 F.max("h").alias("max_delay_hours")))
 
 
-def sale_record_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Every version of every sale under the change feed, with validity times.
+def record_versions(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every record under normalised changes, with validity times.
 
-    Version 0 is the stored record; each U change before the first D makes the
-    next version, carrying forward the latest non-null value of each field.
-    Running ``last(..., ignorenulls)`` windows over the changes of one sale give
-    the versions; the stored record is joined in once per sale.
+    Version 0 is the stored record; each U change before the first D makes the next
+    one, carrying forward the latest non-null value of each field.  Stored records and
+    changes share one window per sale, whose frames only look back, so a sale with
+    very many changes is streamed through its task and spills where it must.
     """
-    records = sale_records(read_table(spark, root, "house_sales"),
-                           ["sale_id", *CHANGED_FIELDS])
-    changes = known_changes(spark, root, records)
-    order = Window.partitionBy("sale_id").orderBy("changed_at", "update_id")
-    first_d = F.min(F.when(F.col("op") == "D", F.struct("changed_at", "update_id"))).over(
-        Window.partitionBy("sale_id"))
-    pos = F.struct("changed_at", "update_id")
-    live = changes.withColumn("_first_d", first_d).where(
-        F.col("_first_d").isNull() | (pos <= F.col("_first_d")))
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    live = (live.withColumn("version", F.row_number().over(order).cast("int"))
-            .withColumn("valid_to", F.lead("changed_at").over(order))
-            .select("sale_id", "op", "version", "changed_at", "valid_to",
-                    *[F.last(f, ignorenulls=True).over(running).alias(f"_u_{f}") for f in CHANGED_FIELDS]))
-    upd = live.where(F.col("op") == "U")
-    first_change = (live.groupBy("sale_id").agg(F.min_by("changed_at", "version").alias("_first_at"))
-                    .select(F.col("sale_id").alias("_s"), "_first_at"))
-    base = records.join(first_change, records["sale_id"] == first_change["_s"], "left")
-    has_d = live.where(F.col("op") == "D").select(F.col("sale_id").alias("_d")).distinct()
-    v0 = (base.join(has_d, base["sale_id"] == has_d["_d"], "left")
-          .select("sale_id", F.lit(0).alias("version"), *CHANGED_FIELDS,
-                  F.lit(None).cast("timestamp").alias("valid_from"),
-                  F.col("_first_at").alias("valid_to"),
-                  (F.col("_first_at").isNull() & F.col("_d").isNull()).alias("is_current")))
-    stored = records.select(F.col("sale_id").alias("_r"), *[F.col(f).alias(f"_o_{f}") for f in CHANGED_FIELDS])
-    vu = (upd.join(stored, upd["sale_id"] == stored["_r"], "inner")
-          .join(has_d, upd["sale_id"] == has_d["_d"], "left")
-          .select("sale_id", "version",
-                  *[F.coalesce(f"_u_{f}", f"_o_{f}").alias(f) for f in CHANGED_FIELDS],
-                  F.col("changed_at").alias("valid_from"), "valid_to",
-                  (F.col("valid_to").isNull() & F.col("_d").isNull()).alias("is_current")))
-    return v0.unionByName(vu)
+    stored = records.select("sale_id", F.lit("stored").alias("op"), F.lit(0).alias("step"),
+                            F.lit(None).cast("timestamp").alias("changed_at"),
+                            F.lit(None).cast("long").alias("update_id"), *CHANGED_FIELDS)
+    made = changes.select("sale_id", "op", F.lit(1).alias("step"), "changed_at", "update_id", *CHANGED_FIELDS)
+    order = Window.partitionBy("sale_id").orderBy("step", "changed_at", "update_id")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    next_op = F.lead("op").over(order)
+    return (stored.unionByName(made)
+            .select("sale_id", (F.row_number().over(order) - 1).alias("version"),
+                    *[F.last(f, ignorenulls=True).over(so_far).alias(f) for f in CHANGED_FIELDS],
+                    F.col("changed_at").alias("valid_from"), F.lead("changed_at").over(order).alias("valid_to"),
+                    next_op.isNull().alias("is_current"), "op",
+                    F.first("op").over(so_far).alias("_first"),
+                    F.coalesce(F.max(F.col("op") == "D").over(before), F.lit(False)).alias("_ended"))
+            .where((F.col("_first") == "stored") & ~F.col("_ended") & (F.col("op") != "D"))
+            .drop("op", "_first", "_ended"))
+
+
+def sale_record_versions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The history of every sale under the change feed, written as the next version of
+    the table in ``folder`` (by default a new one below the checkpoint root)."""
+    records = sale_records(read_table(spark, root, "house_sales"), ["sale_id", *CHANGED_FIELDS])
+    history = record_versions(records, normalized_changes(read_table(spark, root, "sale_updates")))
+    return publish(history, folder or scratch_path(spark, "sale_record_versions"))
 
 
 LATEST_SALE_CHANGES_SQL = """

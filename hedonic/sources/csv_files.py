@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -20,7 +20,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
-              order_by: Sequence[str] | None = None) -> None:
+              order_by: Sequence[Column | str] | None = None) -> None:
     """Write ``df`` as headed CSV under ``path``, replacing earlier output.
 
     Nulls are written as empty fields.  ``single_file`` gathers the rows into

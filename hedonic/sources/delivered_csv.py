@@ -131,19 +131,6 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
-def kept_copies(parsed: DataFrame) -> DataFrame:
-    """Valid lines with a flag ``kept``: true for the smallest (file_name,
-    line_no) among lines equal in all 21 typed values."""
-    valid = parsed.where(F.col("status") == "valid")
-    first = (valid.groupBy(*CSV_NAMES)
-             .agg(F.min(F.struct("file_name", "line_no")).alias("_first")))
-    first = first.select(*[F.col(c).alias(f"_k_{c}") for c in CSV_NAMES], "_first")
-    cond = [valid[c].eqNullSafe(first[f"_k_{c}"]) for c in CSV_NAMES]
-    joined = valid.join(first, cond, "inner")
-    return joined.select(*valid.columns,
-                         (F.struct("file_name", "line_no") == F.col("_first")).alias("kept"))
-
-
 def loaded_rows(parsed: DataFrame) -> DataFrame:
     """One typed row per distinct delivered sale, from its first copy."""
     valid = parsed.where(F.col("status") == "valid")

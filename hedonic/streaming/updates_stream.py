@@ -15,21 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hedonic.operators.changes import CHANGED_FIELDS, apply_net_changes, net_changes
-
-
-def normalized_change_stream(updates: DataFrame) -> DataFrame:
-    """One row per update_id across all batches, op trimmed and upper-cased,
-    only U and D kept."""
-    op = F.upper(F.trim(F.col("op")))
-    return (updates.dropDuplicates(["update_id"]).withColumn("op", op)
-            .where(F.col("op").isin("U", "D")))
+from hedonic.operators.changes import CHANGED_FIELDS, apply_net_changes, net_changes, normalized_changes
 
 
 def merge_updates_stream(updates: DataFrame, net_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Upsert each batch's changed net changes into the table at ``net_path``."""
-    net = net_changes(normalized_change_stream(updates))
+    net = net_changes(normalized_changes(updates))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
