@@ -248,8 +248,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training: Column, thresh
     """
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(True)).alias("training"))
     marked = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    known = labelled_sample(docs.where("training and text is not null").join(marked, "doc_id")
-                            .select("text", "toxic"), "toxic", SAMPLE).collect()
+    known = labelled_sample(docs.where("training and text is not null"), "toxic", SAMPLE, marked).collect()
     known.sort()
     shared = docs.sparkSession.sparkContext.broadcast(
         fit([r["text"] for r in known], np.array([r["toxic"] for r in known])) if known else None)
