@@ -219,6 +219,34 @@ def test_secrets():
     assert not secret_scan.is_private_key(key[:-1]) and all(not secret_scan.secret_spans(t) for t in ODD)
 
 
+def _der(tag: int, *parts: bytes) -> bytes:
+    body = b"".join(parts)
+    size = len(body).to_bytes(2, "big")
+    return bytes([tag]) + (size[1:] if len(body) < 128 else b"\x81" + size[1:] if size[0] == 0 else b"\x82" + size) + body
+
+
+def test_armoured_private_keys():
+    """Keys made of counted bytes, wrapped as files hold them: no real key is among them."""
+    def number(n: int) -> bytes:
+        return _der(2, bytes(i % 127 + 1 for i in range(n)))
+    def string(data: bytes) -> bytes:
+        return len(data).to_bytes(4, "big") + data
+    rsa = _der(0x30, _der(2, b"\0"), number(257), _der(2, b"\1\0\1"), number(256), *[number(129)] * 2, *[number(128)] * 3)
+    ec = _der(0x30, _der(2, b"\1"), _der(4, bytes(range(32))), _der(0xA0, _der(6, b"\x2a\x86\x48\xce\x3d\3\1\7")))
+    wrapped = _der(0x30, _der(2, b"\0"), _der(0x30, _der(6, b"\x2a\x86\x48\x86\xf7\x0d\1\1\1"), b"\5\0"), _der(4, rsa))
+    openssh = b"openssh-key-v1\0" + string(b"none") * 2 + string(b"") + b"\0\0\0\1" + string(bytes(51)) + string(bytes(139))
+    for name, key in (("RSA ", rsa), ("EC ", ec), ("", wrapped), ("OPENSSH ", openssh)):
+        code = base64.b64encode(key).decode()
+        for width, end in ((64, "\n"), (70, "\r\n"), (76, "\n    "), (64, "\\n"), (len(code) - 3, "\n")):
+            body = end.join(code[i:i + width] for i in range(0, len(code), width))
+            for text in (f"My key:{end}-----BEGIN {name}PRIVATE KEY-----{end}{body}{end}-----END {name}PRIVATE KEY-----{end}",
+                         f"the key{end}{body}{end}ends here"):
+                found = [text[a:b] for a, b, kind in secret_scan.secret_spans(text) if kind == "key"]
+                assert found == [body], (name, width, end)
+    public = base64.encodebytes(_der(0x30, number(257), _der(2, b"\1\0\1"))).decode()
+    assert not secret_scan.secret_spans(f"-----BEGIN RSA PUBLIC KEY-----\n{public}-----END RSA PUBLIC KEY-----")
+
+
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
