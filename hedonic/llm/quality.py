@@ -1,12 +1,14 @@
 """Quality rules: word and line statistics, and bands of perplexity.
 
 A character 4-gram model with modified Kneser-Ney smoothing is counted over all
-documents of each language.  Characters are folded to 64 symbols, so a model
+distinct texts of each language.  Characters are folded to 64 symbols, so a model
 never has more than 64^4 entries, however large the corpus.  Its n-grams are
 kept as sorted arrays of hashes with one log-probability each.  Perplexity is
 taken per word of letters, so marks strewn between or behind words count in
 full.  Text much less predictable than its language (noise) or much more
 (repetition) falls outside the band around the language's median and is rejected.
+Models and bands count a text once, however many copies of it there are; otherwise
+a much-copied text would become the measure of all others.
 """
 
 from __future__ import annotations
@@ -76,7 +78,7 @@ def _letter_words(gram: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _counts(docs: DataFrame) -> DataFrame:
-    """How often each 4-gram occurs, by language."""
+    """How often each 4-gram occurs in the distinct texts of each language."""
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         languages = np.array(batch.column(0).to_pylist(), object)
         for language in set(languages):
@@ -86,7 +88,7 @@ def _counts(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([language] * len(gram), pa.string()), pa.array(gram.astype(np.int32)),
                      pa.array(count, pa.int64())], ["language", "gram", "n"])
-    return (map_arrow(docs.select("language", "text"), rows, "language string, gram int, n long")
+    return (map_arrow(docs.select("language", "text").distinct(), rows, "language string, gram int, n long")
             .groupBy("language", "gram").agg(F.sum("n").alias("n")))
 
 
@@ -222,7 +224,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     language share a model of their own.  Other columns are ignored, and repeated
     rows get the same verdict each.
     """
-    docs = docs.select("doc_id", F.coalesce("lang", F.lit(_NO_LANGUAGE)).alias("language"), "text")
+    docs = docs.select("doc_id", F.coalesce("lang", F.lit(_NO_LANGUAGE)).alias("language"), "text",
+                       F.xxhash64("text").alias("text_hash"))
     models = docs.sparkSession.sparkContext.broadcast(perplexity_models(docs))
 
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -246,19 +249,20 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         failed = (counts["n_words"] < LEAST_WORDS) | (
             100 * counts["n_repeat_words"] > MOST_REPEATED * counts["n_words"])
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), *(pa.array(v) for v in counts.values()),
+            [batch.column(0), batch.column(1), batch.column(3), *(pa.array(v) for v in counts.values()),
              pa.array(failed), pa.array(score)],
-            ["doc_id", "language", *counts, "base_failed", "log_perplexity"])
+            ["doc_id", "language", "text_hash", *counts, "base_failed", "log_perplexity"])
 
     kind = dict(docs.dtypes)["doc_id"]
     scored = kept(map_arrow(
-        docs, rows, f"doc_id {kind}, language string, n_words long, word_chars long, n_symbols long, "
+        docs, rows, f"doc_id {kind}, language string, text_hash long, n_words long, word_chars long, n_symbols long, "
                     "n_dup_lines long, n_repeat_words long, base_failed boolean, log_perplexity double"),
         "quality")
-    # Medians of rounded values: exact, the same in every run.  Equal values are counted
-    # first, so no task meets all documents of a common language.
+    # Medians of rounded values, one for each text: exact, the same in every run.  Equal
+    # values are counted first, so no task meets all documents of a common language.
     fair = (scored.where("not base_failed")
-            .groupBy("language", F.round("log_perplexity", 3).alias("value")).agg(F.count("*").alias("n")))
+            .groupBy("language", "text_hash").agg(F.min(F.round("log_perplexity", 3)).alias("value"))
+            .groupBy("language", "value").agg(F.count("*").alias("n")))
     middle = fair.groupBy("language").agg(F.percentile("value", F.lit(0.5), F.col("n")).alias("middle"))
     spread = (fair.join(F.broadcast(middle), "language").groupBy("language", "middle")
               .agg(F.percentile(F.round(F.abs(F.col("value") - F.col("middle")), 3), F.lit(0.5), F.col("n")).alias("spread"))

@@ -178,6 +178,16 @@ def test_quality(spark):
     assert not any(kept[:len(ODD)]) and not any(kept[-3:]) and sum(kept) >= 55
 
 
+def test_quality_counts_a_text_once(spark):
+    words = " ".join(_text(j, 1)[:3] + _text(j + 9, 1)[:4] for j in range(99))
+    fine = [_text(i, 200, words) for i in range(60)]
+    copied = _text(0, 200, " ".join(a + b + c for a in "aeiou" for b in "lmnr" for c in ("ta", "so", "ne")))
+    alone = {r["doc_id"]: r for r in quality.quality_verdicts(_docs(spark, [*fine, copied])).collect()}
+    often = {r["doc_id"]: r for r in quality.quality_verdicts(_docs(spark, [*fine, *[copied] * 300])).collect()}
+    assert sum(often[i]["kept"] for i in range(60)) >= 55 and len(often) == 360
+    assert all(alone[i][k] == pytest.approx(often[i][k]) for i in range(61) for k in ("log_perplexity", "low", "high", "kept"))
+
+
 def test_language_and_toxicity_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     known = docs.where("lang is not null").select("doc_id", "lang")
