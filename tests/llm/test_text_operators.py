@@ -151,6 +151,24 @@ def test_class_model(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_rare_words_have_classes_of_their_own(spark, monkeypatch):
+    """Two kinds of rare words end alike but stand between different neighbours."""
+    common = [" ".join(f"w{i}" for i in range(j, 1200, 40)) for j in range(40)] * 9
+    common += [f"the w{i} runs" if i % 2 else f"to w{i} it" for i in range(200)] * 9
+    pairs = [("the", "a", "runs"), ("to", "b", "it")]
+    rare = [f"{x} {y}{i}xx {z} {x} {y}{i}xx {z}" for x, y, z in pairs for i in range(300)]
+    held = ["the a7xx runs", "the b7xx runs", "to b8xx it", "to a8xx it", "the newxx runs"]
+    docs = _docs(spark, [*held, *common, *rare])
+    def scores():
+        return {r["doc_id"]: r for r in class_model.class_model_scores(docs, F.col("doc_id") >= len(held)).collect()}
+    found = scores()
+    assert found[0]["score"] > found[1]["score"] + 1 and found[2]["score"] > found[3]["score"] + 1
+    assert found[4]["n_known"] == 3
+    monkeypatch.setattr(class_model, "TABLE_WORDS", 100)
+    joined = scores()
+    assert all(joined[i][k] == pytest.approx(found[i][k]) for i in found for k in ("n_known", "base_score", "score"))
+
+
 def test_class_chances_add_up():
     pairs = np.random.default_rng(4).integers(0, 9, (30, 30)).astype(float)
     group = class_model.exchange_clusters(pairs, classes=4)
