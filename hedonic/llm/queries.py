@@ -20,6 +20,7 @@ from hedonic.llm.main_text import page_texts
 from hedonic.llm.ngram_join import jaccard_groups
 from hedonic.llm.personal_data import BASE_KINDS, find_personal_data
 from hedonic.llm.quality import quality_verdicts
+from hedonic.llm.ranked_search import best_documents
 from hedonic.llm.secret_scan import find_secrets
 from hedonic.llm.tables import corpus_table
 from hedonic.llm.toxicity import toxicity_scores
@@ -102,3 +103,8 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share most of their word 5-grams."""
     return jaccard_groups(corpus_table(spark, root, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))

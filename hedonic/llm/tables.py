@@ -28,15 +28,21 @@ def kept(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_arrow(df: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
-              schema: str) -> DataFrame:
-    """``rows`` applied to each Arrow batch of ``df`` in parallel.
+def map_task(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+             schema: str) -> DataFrame:
+    """``run`` applied to all Arrow batches of each partition of ``df`` in parallel.
 
     The session is told to keep batches to ``BATCH_BYTES``, because tasks hold the
     texts of a batch several times over while they work on it.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(run, schema)
+
+
+def map_arrow(df: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+              schema: str) -> DataFrame:
+    """``rows`` applied to each Arrow batch of ``df``, as by ``map_task``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from rows(batch)
-    return df.mapInArrow(run, schema)
+    return map_task(df, run, schema)
