@@ -24,6 +24,8 @@ from hedonic.llm.ranked_search import best_documents
 from hedonic.llm.secret_scan import find_secrets
 from hedonic.llm.tables import corpus_table
 from hedonic.llm.toxicity import toxicity_scores
+from hedonic.llm.warc import read_archives, write_archives
+from hedonic.session import scratch_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -108,3 +110,14 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return best_documents(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def page_archives(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The pages as web archives in ``folder`` (by default a new one below the checkpoint
+    root), read back: what each page's record is and the digest of its payload."""
+    pages = corpus_table(spark, root, "pages")
+    folder = folder or scratch_path(spark, "page_archives")
+    write_archives(pages, folder)
+    kind = dict(pages.dtypes)["page_id"]
+    return read_archives(spark, folder, payloads=False).select(
+        F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind))
