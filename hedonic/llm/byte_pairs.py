@@ -11,16 +11,18 @@ agree on are given out, at the latest when a longest token's length has been rea
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import unicodedata
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from hedonic.llm.tables import map_arrow
+from hedonic.llm.tables import map_arrow, once_per_worker
 
 # How the rank files' texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -235,27 +237,23 @@ class Decoder:
         return "".join(out) + machine.close()
 
 
-_made: dict[tuple[type, int], object] = {}
-
-
-def _once(kind: type, shared):
-    """One encoder or decoder per Python worker and broadcast vocabulary."""
-    if (kind, shared.id) not in _made:
-        _made.clear() if len(_made) > 2 else None
-        _made[kind, shared.id] = kind(shared.value)
-    return _made[kind, shared.id]
+class Codec(NamedTuple):
+    encoder: Encoder
+    decoder: Decoder
 
 
 class SharedRanks:
-    """A vocabulary broadcast to all tasks; its file bounds the size."""
+    """A vocabulary broadcast to all tasks; its file bounds the size.  Its name is the
+    file's digest, so workers know it again in later jobs."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        with open(path, "rb") as data:
+            self.name = hashlib.sha256(data.read()).hexdigest()
         self.sent = spark.sparkContext.broadcast(read_ranks(path))
-        self.id = id(self.sent)
 
-    @property
-    def value(self) -> dict[bytes, int]:
-        return self.sent.value
+    def codec(self) -> Codec:
+        """The encoder and decoder of this Python worker."""
+        return once_per_worker(self.name, lambda: Codec(Encoder(self.sent.value), Decoder(self.sent.value)))
 
 
 def encode_texts(docs: DataFrame, ranks: SharedRanks) -> DataFrame:
@@ -263,35 +261,35 @@ def encode_texts(docs: DataFrame, ranks: SharedRanks) -> DataFrame:
     and ``ids``, little-endian unsigned 32-bit numbers.  A null or empty text has
     none.  One row comes out per row that went in; other columns are ignored."""
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        encode = _once(Encoder, ranks).encode
+        encode = ranks.codec().encoder.encode
         ids = [encode(text.as_py() or "") for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
             ["doc_id", "n_tokens", "ids"])
     kind = dict(docs.dtypes)["doc_id"]
-    return map_arrow(docs.select("doc_id", "text"), rows, f"doc_id {kind}, n_tokens long, ids binary")
+    return map_arrow(docs.select("doc_id", "text"), rows, f"doc_id {kind}, n_tokens long, ids binary", ranks.name)
 
 
 def decode_texts(encoded: DataFrame, ranks: SharedRanks) -> DataFrame:
     """``encoded`` (as from ``encode_texts``) with the ``text`` that its ids stand for."""
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        decode = _once(Decoder, ranks).decode
+        decode = ranks.codec().decoder.decode
         text = pa.array([decode(ids.as_py() or b"") for ids in batch.column(2)], pa.string())
         yield pa.RecordBatch.from_arrays([*batch.columns, text], ["doc_id", "n_tokens", "ids", "text"])
     kind = dict(encoded.dtypes)["doc_id"]
     return map_arrow(encoded.select("doc_id", "n_tokens", "ids"), rows,
-                     f"doc_id {kind}, n_tokens long, ids binary, text string")
+                     f"doc_id {kind}, n_tokens long, ids binary, text string", ranks.name)
 
 
 def round_trip(docs: DataFrame, ranks: SharedRanks) -> DataFrame:
     """``decode_texts(encode_texts(docs, ranks), ranks)`` in one pass, by the same
     workers."""
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        encode, decode = _once(Encoder, ranks).encode, _once(Decoder, ranks).decode
+        encode, decode = ranks.codec().encoder.encode, ranks.codec().decoder.decode
         ids = [encode(text.as_py() or "") for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
              pa.array(map(decode, ids), pa.string())], ["doc_id", "n_tokens", "ids", "text"])
     kind = dict(docs.dtypes)["doc_id"]
     return map_arrow(docs.select("doc_id", "text"), rows,
-                     f"doc_id {kind}, n_tokens long, ids binary, text string")
+                     f"doc_id {kind}, n_tokens long, ids binary, text string", ranks.name)
