@@ -170,7 +170,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
                                similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; a null doc_id can't be
-    told from another and goes if any such row holds one."""
-    found = benchmark_passages(docs, benchmark, similarity).select(F.col("doc_id").alias("found")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found"]), "left_anti")
+    """The rows of ``docs`` whose text holds no benchmark item, whatever their ids are."""
+    text = F.md5(F.col("text").cast("binary"))
+    found = benchmark_passages(docs.select(text.alias("doc_id"), "text"), benchmark, similarity)
+    found = found.select(F.col("doc_id").alias("leaking")).distinct()
+    return docs.join(found, text == found["leaking"], "left_anti")

@@ -26,7 +26,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.llm.components import connected_components
@@ -53,7 +53,7 @@ def ngram_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
 def _range_counts(docs: DataFrame, k: int) -> DataFrame:
     """Per hash range, the n-grams of some documents and how many have each."""
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for _, part in text_slices(batch.column(0), 6_000_000):
+        for _, part in text_slices(batch.column(0), 3_000_000):
             sets = list(ngram_sets(part, k))
             grams, counts = np.unique(np.concatenate(sets), return_counts=True)
             short = (grams >> np.uint64(32 - RANGE_BITS)).astype(np.uint32)
@@ -215,6 +215,15 @@ def _set_links(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     return first.unionByName(second)
 
 
+def _named(signatures: DataFrame, threshold: Fraction, name: Column) -> DataFrame:
+    """For each n-gram set (``node``) the least ``name`` that links reach from it."""
+    root = connected_components(_set_links(signatures, threshold))
+    classes = (signatures.where("node is not null").groupBy("node").agg(F.min(name).alias("least"))
+               .join(root, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    least = classes.groupBy("root").agg(F.min("least").alias("name"))
+    return classes.join(least, "root").select("node", "name")
+
+
 def jaccard_groups(docs: DataFrame, k: int = NGRAM_WORDS, threshold: Fraction = THRESHOLD) -> DataFrame:
     """Groups of documents connected by links, from columns ``doc_id`` and ``text``.
 
@@ -225,18 +234,23 @@ def jaccard_groups(docs: DataFrame, k: int = NGRAM_WORDS, threshold: Fraction =
     are ignored.
     """
     signatures = kept(_signatures(docs, k, threshold), "ngram_signatures")
-    root = connected_components(_set_links(signatures, threshold))
-    classes = (signatures.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
-               .join(root, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    least = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = classes.join(least, "root").select("node", "component_id")
+    named = _named(signatures, threshold, F.col("doc_id"))
     return (signatures.join(named, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("name", "doc_id").alias("component_id")))
 
 
 def one_of_each_group(docs: DataFrame, k: int = NGRAM_WORDS, threshold: Fraction = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group, the document
-    with the least doc_id stays, once."""
-    stay = (jaccard_groups(docs, k, threshold).where("doc_id <=> component_id")
-            .select("doc_id").distinct())
-    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """The rows of ``docs`` without near copies: of each group one document stays, that
+    with the least doc_id (null last), then by a digest of the text.  Rows that share
+    an id or have none are documents of their own.  Null and blank texts all stay."""
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                    F.md5(F.col("text").cast("binary")).alias("text"))
+    signatures = kept(_signatures(docs.select(name.alias("doc_id"), "text"), k, threshold), "ngram_signatures")
+    stay = _named(signatures, threshold, F.col("doc_id")).select(F.col("name.id").alias("id"), F.col("name.text").alias("digest"))
+    digest = F.md5(F.col("text").cast("binary"))
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    row = docs.where(worded).select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), digest.alias("own_digest"))
+    stay = stay.distinct()
+    one = (row.join(stay, (row["own_digest"] == stay["digest"]) & row["own_id"].eqNullSafe(stay["id"]), "left_semi")
+           .dropDuplicates(["own_id", "own_digest"]))
+    return one.select("row.*").unionByName(docs.where(~worded))

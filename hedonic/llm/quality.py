@@ -18,8 +18,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hedonic.llm.tables import kept, map_arrow
 from hedonic.llm.text_arrays import Words, byte_offsets, shingle_hashes, text_slices
@@ -215,16 +216,9 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     return {k: np.concatenate(v).astype(np.int64) if v else np.zeros(0, np.int64) for k, v in found.items()}
 
 
-def quality_verdicts(docs: DataFrame) -> DataFrame:
-    """Statistics and verdict for each document (``doc_id``, ``text``, ``lang``).
-
-    ``base_failed``: under 50 words, or more than half of the words in runs of
-    three that repeat.  ``kept``: not failed, and ``log_perplexity`` within its
-    language's band.  A null text counts as empty and fails; documents without a
-    language share a model of their own.  Other columns are ignored, and repeated
-    rows get the same verdict each.
-    """
-    docs = docs.select("doc_id", F.coalesce("lang", F.lit(_NO_LANGUAGE)).alias("language"), "text",
+def _judged(docs: DataFrame, carry: list[Column]) -> DataFrame:
+    """The verdict on each row of ``docs``, next to its columns ``carry`` in ``row``."""
+    docs = docs.select(F.struct(*carry).alias("row"), F.coalesce("lang", F.lit(_NO_LANGUAGE)).alias("language"), "text",
                        F.xxhash64("text").alias("text_hash"))
     models = docs.sparkSession.sparkContext.broadcast(perplexity_models(docs))
 
@@ -251,13 +245,12 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), batch.column(3), *(pa.array(v) for v in counts.values()),
              pa.array(failed), pa.array(score)],
-            ["doc_id", "language", "text_hash", *counts, "base_failed", "log_perplexity"])
+            ["row", "language", "text_hash", *counts, "base_failed", "log_perplexity"])
 
-    kind = dict(docs.dtypes)["doc_id"]
-    scored = kept(map_arrow(
-        docs, rows, f"doc_id {kind}, language string, text_hash long, n_words long, word_chars long, n_symbols long, "
-                    "n_dup_lines long, n_repeat_words long, base_failed boolean, log_perplexity double"),
-        "quality")
+    found = T.StructType.fromDDL(
+        "language string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+        "n_repeat_words long, base_failed boolean, log_perplexity double")
+    scored = kept(map_arrow(docs, rows, T.StructType([docs.schema["row"], *found])), "quality")
     # Medians of rounded values, one for each text: exact, the same in every run.  Equal
     # values are counted first, so no task meets all documents of a common language.
     fair = (scored.where("not base_failed")
@@ -273,11 +266,24 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     return (scored.join(F.broadcast(bands), "language", "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(
                 F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(False)))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+            .select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept", "language", "log_perplexity", "low", "high"))
 
 
+def quality_verdicts(docs: DataFrame) -> DataFrame:
+    """Statistics and verdict for each document (``doc_id``, ``text``, ``lang``).
+
+    ``base_failed``: under 50 words, or more than half of the words in runs of
+    three that repeat.  ``kept``: not failed, and ``log_perplexity`` within its
+    language's band.  A null text counts as empty and fails; documents without a
+    language share a model of their own.  Other columns are ignored, and repeated
+    rows get the same verdict each.
+    """
+    judged = _judged(docs, [F.col("doc_id")])
+    return judged.select("row.doc_id", *judged.columns[1:])
+
+
 def without_poor_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document the quality rules keep."""
-    good = quality_verdicts(docs).where("kept").select(F.col("doc_id").alias("good")).distinct()
-    return docs.join(good, docs["doc_id"].eqNullSafe(good["good"]), "left_semi")
+    """The rows of ``docs`` that the quality rules keep.  Rows pass through the scoring whole,
+    so null and repeated ids don't matter."""
+    return _judged(docs, [F.col(f"`{x}`") for x in docs.columns]).where("kept").select("row.*")
