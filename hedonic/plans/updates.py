@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hedonic.functions.columns import hours_between, utc_day
+from hedonic.functions.columns import hours_between, sale_day, utc_day
 from hedonic.operators.changes import (CHANGED_FIELDS, apply_net_changes, net_changes,
                                        normalized_changes, orphan_changes)
 from hedonic.operators.records import sale_records
@@ -91,6 +91,37 @@ def sale_record_versions(spark: SparkSession, root: str, folder: str | None = No
     return publish(history, folder or scratch_path(spark, "sale_record_versions"))
 
 
+def month_end_values(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """``records`` (``sale_id``, ``date`` and the changed fields) as they stood at the end of
+    each month under normalised changes.
+
+    A version of a record stands at the end of every month from the one in which it was made
+    to the one before its successor, or its deletion, was made.  So each version gives its
+    own months, and records never meet a calendar.  The last month is the latest with a sale
+    or with a change of a known record.
+    """
+    def month(day: Column) -> Column:
+        return F.year(day) * 12 + F.month(day) - 1
+
+    sold = records.select("sale_id", month(sale_day("date")).alias("sold"))
+    made = changes.join(sold, "sale_id", "left_semi").select(month(utc_day("changed_at")).alias("month"))
+    last = made.unionByName(sold.select(F.col("sold").alias("month"))).agg(F.max("month")).first()[0]
+    start = F.greatest("sold", month(utc_day("valid_from")))
+    end = F.coalesce(month(utc_day("valid_to")) - 1, F.lit(last))
+    versions = record_versions(records, changes).join(sold, "sale_id")
+    return (versions.withColumns({"start": start, "end": end}).where("start <= end")
+            .withColumn("number", F.explode(F.sequence("start", "end")))
+            .select(F.format_string("%04d-%02d", F.floor(F.col("number") / 12), F.col("number") % 12 + 1).alias("month"),
+                    "sale_id", *CHANGED_FIELDS))
+
+
+def sale_values_at_month_end(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale record as it stood at the end of each month, so that an earlier report can
+    be made again after corrections and deletions."""
+    records = sale_records(read_table(spark, root, "house_sales"), ["sale_id", "date", *CHANGED_FIELDS])
+    return month_end_values(records, normalized_changes(read_table(spark, root, "sale_updates")))
+
+
 LATEST_SALE_CHANGES_SQL = """
 WITH u AS (SELECT DISTINCT ON (update_id) update_id, sale_id, upper(trim(op)) AS op, changed_at,
                   price, condition, yr_renovated FROM sale_updates),
