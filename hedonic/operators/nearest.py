@@ -1,8 +1,8 @@
 """The nearest points of each place, by grid cells that widen until the answer is certain.
 
-A place looks at the points in its own cell and the eight around it.  If the last of the
-nearest points found lies closer than anything outside those cells can, the answer is
-final; other places look again with cells four times as wide.  So places in dense areas meet
+A place looks at the points in its own cell and the eight around it, as far as nothing
+outside those cells can be nearer.  If that is enough points, the answer is final; other
+places look again with cells four times as wide.  So places in dense areas meet
 few points, and only those in sparse areas look far.
 
 However many points share one spot, a place needs only the first few of them by id, so no
@@ -52,30 +52,38 @@ def nearest_points(places: DataFrame, points: DataFrame, most: int) -> DataFrame
         return points.select("y", "x", F.array(F.struct(F.col("y").alias("distance"), "id", "value")).alias("near"))
     width = max(int(_SURVEY * (_CELL_POINTS * crowd[1] / crowd[0]) ** 0.5), 1)
     left, found = places.select("y", "x").distinct(), []
-    order = Window.partitionBy("y", "x").orderBy("distance", "id")
+    # Places stay in their cell and points are copied to the cells around theirs, so one
+    # shuffle by cell serves the join, the ranking and the gathering.
+    cell = ["row", "column"]
+    order = Window.partitionBy(*cell, "spot").orderBy("distance", "id")
     while True:
         row, column = _cell(width)
-        around = (left.withColumns({"row": row, "column": column})
-                  .withColumn("row", F.explode(F.sequence(F.col("row") - 1, F.col("row") + 1)))
-                  .withColumn("column", F.explode(F.sequence(F.col("column") - 1, F.col("column") + 1))))
-        there = points.select(row.alias("row"), column.alias("column"), F.col("y").alias("py"), F.col("x").alias("px"),
-                              "id", "value")
-        dy, dx = NORTH * (F.col("py") - F.col("y")), EAST * (F.col("px") - F.col("x"))
-        near = (around.join(there, ["row", "column"])
-                .select("y", "x", (dy * dy + dx * dx).alias("distance"), "id", "value")
-                .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most)
-                .groupBy("y", "x").agg(F.array_sort(F.collect_list(F.struct("distance", "id", "value"))).alias("near")))
-        # How far away the first spot outside the nine cells is at least.
         high, wide = EAST * width, NORTH * width
+        last = high >= everything["height"] and wide >= everything["breadth"]
+        # How far away the first spot outside the nine cells is at least.
         outside = F.least(NORTH * (F.pmod("y", F.lit(high)) + high + 1), NORTH * (2 * high - F.pmod("y", F.lit(high))),
                           EAST * (F.pmod("x", F.lit(wide)) + wide + 1), EAST * (2 * wide - F.pmod("x", F.lit(wide))))
-        sure = (F.size("near") == most) & (F.element_at("near", -1)["distance"] < outside * outside)
-        if high >= everything["height"] and wide >= everything["breadth"]:
+        here = left.select(row.alias("row"), column.alias("column"), "y", "x", (F.col("y") * 2**32 + F.col("x")).alias("spot"),
+                           (outside * outside).alias("outside"))
+        there = (points.select(row.alias("row"), column.alias("column"), F.col("y").alias("py"), F.col("x").alias("px"),
+                               "id", "value")
+                 .withColumn("row", F.explode(F.sequence(F.col("row") - 1, F.col("row") + 1)))
+                 .withColumn("column", F.explode(F.sequence(F.col("column") - 1, F.col("column") + 1))))
+        dy, dx = NORTH * (F.col("py") - F.col("y")), EAST * (F.col("px") - F.col("x"))
+        near = here.join(there.hint("shuffle_hash"), cell).withColumn("distance", dy * dy + dx * dx)
+        if not last:
+            near = near.where("distance < outside")
+        near = (near.select(*cell, "spot", "y", "x", "distance", "id", "value")
+                .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most)
+                .groupBy(*cell, "spot", "y", "x")
+                .agg(F.array_sort(F.collect_list(F.struct("distance", "id", "value"))).alias("near"))
+                .select("y", "x", "near"))
+        if last:
             found.append(near)
             break
-        looked = written(left.join(near, ["y", "x"], "left").withColumn("sure", F.coalesce(sure, F.lit(False))), "nearest")
-        found.append(looked.where("sure").drop("sure"))
-        left = looked.where("not sure").select("y", "x")
+        near = written(near.where(F.size("near") == most), "nearest")
+        found.append(near)
+        left = written(left.join(near.select("y", "x"), ["y", "x"], "left_anti"), "places")
         if left.isEmpty():
             break
         width *= _WIDER

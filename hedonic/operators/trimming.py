@@ -39,10 +39,10 @@ def sigma_clip(df: DataFrame, group: str, value: str, k: float = 3.0) -> DataFra
     values = _cut_lineage(values)
 
     cond_type = "array<struct<m:double,s:double>>"
-    state = (values.groupBy("g").agg(F.sum("c").alias("n_all"))
+    state = (values.groupBy("g").agg(F.sum("c").alias("n_all"), F.min("v").alias("m"))
              .select("g", "n_all", F.array().cast(cond_type).alias("conds"),
                      F.lit(None).cast("long").alias("n_prev"), F.lit(False).alias("done"),
-                     F.lit(None).cast("double").alias("m"), F.lit(None).cast("double").alias("s"),
+                     "m", F.lit(None).cast("double").alias("s"),
                      F.lit(0).alias("iterations")))
     state = _cut_lineage(state)
 
@@ -50,7 +50,7 @@ def sigma_clip(df: DataFrame, group: str, value: str, k: float = 3.0) -> DataFra
         active = state.where(~F.col("done")).select(F.col("g").alias("ag"), "conds", F.col("m").alias("shift"))
         kept = (values.join(F.broadcast(active), values["g"].eqNullSafe(active["ag"]), "inner")
                 .where(F.forall("conds", lambda x: F.abs(F.col("v") - x.getField("m")) <= k * x.getField("s"))))
-        # Sums about the previous pass's mean (0 at first): one aggregation per
+        # Sums about the previous pass's mean (the least value at first): one aggregation per
         # pass, and centring near the mean keeps the squares from cancelling.
         d = F.col("v") - F.coalesce(F.col("shift"), F.lit(0.0))
         sums = kept.groupBy("g").agg(

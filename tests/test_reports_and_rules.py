@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import glob
 
+from hedonic.operators.trimming import sigma_clip
 from hedonic.plans import csv_ingest, report, summaries
 from hedonic.sources.delivered_csv import parse_lines
 from hedonic.sources.tables import SALE_CSV_LINES_SCHEMA
@@ -43,6 +45,10 @@ def test_csv_report(spark, data_dir, scratch):
     assert values == sorted(values, reverse=True)
     loaded = csv_ingest.sales_csv_ingest(spark, root)
     assert spark.read.csv(f"{scratch}/q2", header=True).count() == loaded.select("zipcode").distinct().count()
+    for name in ("q2", "q2_more"):
+        with open(glob.glob(f"{scratch}/{name}/*.csv")[0]) as lines:
+            zipcodes = [line.split(",")[0].strip('"') for line in lines][1:]
+        assert len(zipcodes) > 5 and zipcodes == sorted(zipcodes, key=lambda z: int(z or 0))
     ranks = [float(r["Correlation"]) for r in spark.read.csv(f"{scratch}/q4", header=True).collect() if r["Correlation"]]
     assert ranks == sorted(ranks, reverse=True)
 
@@ -63,3 +69,9 @@ def test_watermarked_days_in_two_time_zones(spark, scratch):
                 (datetime.date(2021, 1, d), n) for d, n in ((4, 2), (5, 1), (6, 1))}
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_deviation_of_high_prices_a_cent_apart(spark):
+    rows = [(1, 5_000_000.00), (1, 5_000_000.01), (2, 7.0)]
+    found = {r["g"]: r["trimmed_stddev"] for r in sigma_clip(spark.createDataFrame(rows, "g int, v double"), "g", "v").collect()}
+    assert abs(found[1] - 0.00707107) < 1e-6 and found[2] is None
