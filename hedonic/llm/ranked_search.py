@@ -31,7 +31,7 @@ from hedonic.llm.text_arrays import Words, text_slices
 BEST = 10
 BLOCK_TERMS = 500_000      # words of the queries that are searched for at a time
 LENGTH_SHARE = 75          # percent of the normaliser that depends on length
-_SLICE = 4_000_000
+_SLICE = 2_000_000
 _MORE = 8                  # each visit takes in so many times the strata of the one before
 
 
