@@ -47,6 +47,38 @@ def resale_gain_by_renovation(spark: SparkSession, root: str) -> DataFrame:
         .alias("avg_change_pct"))
 
 
+def renovation_payback(spark: SparkSession, root: str) -> DataFrame:
+    """Per kind of work, its cost and how much more a house gained until its next sale than
+    houses without work.
+
+    A permit belongs to the resale between whose two sale days its work was finished.  That
+    is the next resale of the house by day, found among the distinct days of a house, so many
+    permits and many sales of one house don't multiply.  Different works before one
+    resale count as 'several'.
+    """
+    resales = (house_resale_gains(spark, root).where("price_change is not null")
+               .select("id", sale_day("prev_date").alias("prev_day"), sale_day("date").alias("day"), "price_change"))
+    permits = read_table(spark, root, "house_renovations").dropDuplicates(["permit_id"]).where("finished_on is not null")
+    finished = permits.groupBy("id", F.col("finished_on").alias("day")).agg(
+        F.min(F.struct("work")).alias("least"), F.max(F.struct("work")).alias("most"), F.sum("cost").alias("cost"),
+        F.count_if(F.col("cost").isNull()).alias("n_unknown"))
+    sold = resales.where("prev_day < day").select("id", "day", F.struct("day", "prev_day").alias("resale"))
+    onward = Window.partitionBy("id").orderBy("day").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    works = (finished.unionByName(sold, allowMissingColumns=True).withColumn("resale", F.min("resale").over(onward))
+             .where("least is not null and day > resale.prev_day").groupBy("id", F.col("resale").alias("span"))
+             .agg(F.min("least").alias("least"), F.max("most").alias("most"),
+                  F.when(F.sum("n_unknown") == 0, F.sum("cost")).alias("cost")))
+    work = F.when(F.col("least").eqNullSafe(F.col("most")), F.col("least.work")).otherwise("several")
+    gains = (resales.withColumn("span", F.struct("day", "prev_day")).join(works, ["id", "span"], "left")
+             .groupBy(F.col("least").isNotNull().alias("worked"), F.when(F.col("least").isNotNull(), work).alias("work"))
+             .agg(F.count("*").alias("n_resales"), F.avg("cost").alias("avg_cost"), F.avg("price_change").alias("gain")))
+    # One row per kind of work is left here.
+    without = F.max(F.when(~F.col("worked"), F.col("gain"))).over(Window.partitionBy(F.lit(0)))
+    return (gains.withColumn("extra_gain", F.col("gain") - without).where("worked")
+            .select("work", "n_resales", "avg_cost", "extra_gain",
+                    F.try_divide("extra_gain", "avg_cost").alias("gain_per_dollar")))
+
+
 def sale_price_vs_comparables(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
     """Each sale's price per square foot against the mean of those sold in its zipcode
     in the ``days`` days before, to find houses sold far from their local market.
@@ -289,3 +321,16 @@ UNION ALL SELECT 'area_mismatch', count(*) FILTER (
       AND sqft_above + sqft_basement <> sqft_living) FROM recs
 UNION ALL SELECT 'repeated_record', (SELECT count(*) FROM house_sales) - (SELECT count(DISTINCT sale_id) FROM house_sales)
 """
+
+RENOVATION_PAYBACK_SQL = f"""
+WITH g AS (SELECT id, sale_id, price_change, strptime(prev_date[:8], '%Y%m%d')::DATE AS prev_day,
+                  strptime(date[:8], '%Y%m%d')::DATE AS day
+           FROM ({HOUSE_RESALE_GAINS_SQL}) WHERE price_change IS NOT NULL),
+p AS (SELECT DISTINCT ON (permit_id) * FROM house_renovations),
+w AS (SELECT sale_id, any_value(price_change) AS gain, CASE WHEN count(*) = count(cost) THEN sum(cost) END AS cost,
+             CASE WHEN count(DISTINCT work) + max((work IS NULL)::INT) = 1 THEN min(work) ELSE 'several' END AS work
+      FROM g JOIN p ON g.id = p.id AND finished_on > prev_day AND finished_on <= day GROUP BY sale_id)
+SELECT work, count(*) AS n_resales, avg(cost) AS avg_cost, avg(gain) - any_value(other) AS extra_gain,
+       (avg(gain) - any_value(other)) / nullif(avg(cost), 0) AS gain_per_dollar
+FROM w, (SELECT avg(price_change) AS other FROM g ANTI JOIN w USING (sale_id)) GROUP BY work
+"""

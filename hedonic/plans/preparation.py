@@ -9,17 +9,18 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import col
 from hedonic.operators.records import numeric_features
-from hedonic.plans.features import PRICE_FEATURES, RENOVATION_RECORDS_SQL, TARGET
+from hedonic.plans.features import PRICE_FEATURES, RENOVATION_RECORDS_SQL, TARGET, prepared_records
 from hedonic.plans.renovation import renovation_records
 from hedonic.session import scratch_path
 from hedonic.sources.tables import SALE_COLUMNS, read_table
 
 LIMIT = 3.0  # standard deviations from the mean
+CATEGORIES = ["waterfront", "view", "condition", "grade", "zipcode"]
 
 
 class Spread(NamedTuple):
@@ -96,6 +97,37 @@ def standardized_sale_features(spark: SparkSession, root: str) -> DataFrame:
     return records.select("sale_id", TARGET, *map(scaled, spreads(records, features)))
 
 
+def category_slots(records: DataFrame) -> DataFrame:
+    """A slot for each value of each categorical feature, numbered from 0 by feature and value,
+    with the number of ``records`` that have it."""
+    values = F.array(*(F.struct(F.lit(i).alias("place"), F.lit(c).alias("feature"), col(c).alias("value"))
+                       for i, c in enumerate(CATEGORIES)))
+    counts = records.select(F.inline(values)).groupBy("place", "feature", "value").agg(F.count("*").alias("n_records"))
+    # One row per value is numbered here, not the records.
+    slot = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("place", "value")) - 1
+    return counts.select(slot.alias("slot"), "feature", "value", "n_records")
+
+
+def write_encoded_features(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the dictionary of slots to the new Parquet folder ``out`` and return each
+    record's slots: the ones among ``n_slots`` zeros and ones that stand for it."""
+    records = prepared_records(read_table(spark, root, "house_sales")).select("sale_id", TARGET, *CATEGORIES)
+    slots = category_slots(records)
+    slots.write.parquet(out)
+    slots = spark.read.schema(slots.schema).parquet(out)
+    for c in CATEGORIES:
+        own = slots.where(F.col("feature") == c).select(F.col("value").alias(c), F.col("slot").alias(f"{c}_slot"))
+        records = records.join(own, c)
+    return records.select("sale_id", TARGET, F.array(*(f"{c}_slot" for c in CATEGORIES)).alias("slots"),
+                          F.lit(slots.count()).cast("int").alias("n_slots"))
+
+
+def encoded_sale_features(spark: SparkSession, root: str) -> DataFrame:
+    """The categorical features as yes/no slots for regression; the dictionary of slots is
+    written below the session's checkpoint folder."""
+    return write_encoded_features(spark, root, scratch_path(spark, "category_slots"))
+
+
 _IMPUTED_SQL = "WITH " + RENOVATION_RECORDS_SQL + """,
 prep AS (SELECT * EXCLUDE (yr_renovated, yr_ren, is_ren), yr_ren AS yr_renovated, is_ren AS "IsRenovated" FROM ren)"""
 
@@ -109,3 +141,13 @@ STANDARDIZED_SALE_FEATURES_SQL = _IMPUTED_SQL + "\nSELECT sale_id, price, " + ",
     f"""coalesce(CASE WHEN (SELECT stddev_samp("{c}") FROM prep) > 0 THEN greatest(-3.0, least(3.0,
        ("{c}" - (SELECT avg("{c}") FROM prep)) / (SELECT stddev_samp("{c}") FROM prep)))
        + 0 * "{c}" END, 0) AS "{c}\"""" for c in PRICE_FEATURES) + "\nFROM prep"
+
+ENCODED_SALE_FEATURES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (sale_id) sale_id, price, [{", ".join(f"coalesce({c}, 0)" for c in CATEGORIES)}] AS v
+           FROM house_sales WHERE price IS NOT NULL),
+u AS (SELECT sale_id, price, unnest(range(len(v))) AS place, unnest(v) AS value FROM r),
+d AS (SELECT place, value, row_number() OVER (ORDER BY place, value) - 1 AS slot
+      FROM (SELECT DISTINCT place, value FROM u))
+SELECT sale_id, price, list(slot::INT ORDER BY slot) AS slots, (SELECT count(*) FROM d)::INT AS n_slots
+FROM u JOIN d USING (place, value) GROUP BY sale_id, price
+"""

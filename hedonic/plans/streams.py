@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hedonic.operators.records import sale_records
 from hedonic.session import scratch_path
 from hedonic.sources.tables import read_table, stream_table
-from hedonic.streaming import csv_stream, sales_streams, updates_stream
+from hedonic.streaming import csv_stream, resale_alerts, sales_streams, updates_stream
 
 
 def _run(spark: SparkSession, root: str, name: str, job, folder: str | None) -> DataFrame:
@@ -70,3 +70,11 @@ def sales_csv_stream_ingest(spark: SparkSession, root: str, folder: str | None =
     q1.awaitTermination()
     q2.awaitTermination()
     return csv_stream.loaded_table(spark, f"{base}/out")
+
+
+def resale_alerts_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Houses sold again within a year, reported as soon as both records are there."""
+    base = folder or scratch_path(spark, "resale_alerts_stream")
+    resale_alerts.resale_alerts_stream(stream_table(spark, root, "house_sales"), f"{base}/out",
+                                       f"{base}/checkpoint").awaitTermination()
+    return resale_alerts.alerts(spark, f"{base}/out")

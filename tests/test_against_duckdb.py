@@ -44,6 +44,8 @@ CASES = [
     (matrices.location_effect_by_build_year, matrices.LOCATION_EFFECT_BY_BUILD_YEAR_SQL),
     (preparation.feature_outlier_report, preparation.FEATURE_OUTLIER_REPORT_SQL),
     (preparation.standardized_sale_features, preparation.STANDARDIZED_SALE_FEATURES_SQL),
+    (preparation.encoded_sale_features, preparation.ENCODED_SALE_FEATURES_SQL),
+    (houses.renovation_payback, houses.RENOVATION_PAYBACK_SQL),
     (houses.house_latest_sale, houses.HOUSE_LATEST_SALE_SQL),
     (houses.top_sales_per_zipcode, houses.TOP_SALES_PER_ZIPCODE_SQL),
     (houses.zipcode_price_rank, houses.ZIPCODE_PRICE_RANK_SQL),
