@@ -87,7 +87,7 @@ def test_hot_spots_equal_comparing_all_sales(spark):
             (chance.uniform(-1, 1), chance.uniform(-1, 1))])
         rows.append((10_000 + i, 500.0 + i % 7, round(lat, 4), round(long, 4)))
     expected = _areas(rows)
-    assert len(expected) > 3
+    assert len(expected) == 3  # the two clusters and the two chains, which meet
     found = hot_spots.hot_spots(spark.createDataFrame(rows, "sale_id long, price double, lat double, long double"))
     assert_same_rows(found.collect(), expected)
 
