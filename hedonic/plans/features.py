@@ -81,7 +81,8 @@ def feature_ranking_by_zipcode(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select(F.col("_zip").alias("zipcode"), "Feature", "Correlation", "rank")
 
 
-def _split(prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
+def train_and_test(prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records that price models learn from, and the fifth held out to judge them."""
     held_out = F.pmod(F.col("sale_id"), F.lit(5)) == 0
     return prepared.where(~held_out), prepared.where(held_out)
 
@@ -90,7 +91,7 @@ def price_linear_model(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares coefficients of price on the numeric features, fitted on
     the training records (sale_id not divisible by 5)."""
     prepared = prepared_records(read_table(spark, root, "house_sales"))
-    train, _ = _split(prepared)
+    train, _ = train_and_test(prepared)
     model = fit_least_squares(train, TARGET, numeric_features(prepared, TARGET))
     return model.as_dataframe(spark)
 
@@ -98,7 +99,7 @@ def price_linear_model(spark: SparkSession, root: str) -> DataFrame:
 def price_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predicted price of every held-out record (sale_id divisible by 5)."""
     prepared = prepared_records(read_table(spark, root, "house_sales"))
-    train, test = _split(prepared)
+    train, test = train_and_test(prepared)
     model = fit_least_squares(train, TARGET, numeric_features(prepared, TARGET))
     return predict(test, model).select("sale_id", "price", "predicted_price")
 
@@ -106,7 +107,7 @@ def price_predictions(spark: SparkSession, root: str) -> DataFrame:
 def price_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out quality of the price model: counts, RMSE and R-squared."""
     prepared = prepared_records(read_table(spark, root, "house_sales"))
-    train, test = _split(prepared)
+    train, test = train_and_test(prepared)
     model = fit_least_squares(train, TARGET, numeric_features(prepared, TARGET))
     scored = predict(test, model)
     err = F.col("price") - F.col("predicted_price")
