@@ -97,6 +97,21 @@ def marginals(evidence: np.ndarray, first: np.ndarray, steps: np.ndarray) -> np.
     return forward / np.maximum(forward.sum(axis=1, keepdims=True), 1e-30)
 
 
+def expected_steps(evidence: np.ndarray, found: np.ndarray, length: int, steps: np.ndarray) -> np.ndarray:
+    """How often each label is expected to follow each other one, over texts of ``length``
+    words, given their evidence and their words' probabilities ``found``."""
+    chance = np.exp(evidence - evidence.max(axis=1, keepdims=True)).reshape(-1, length, evidence.shape[1])
+    found, step = found.reshape(chance.shape), np.exp(steps - steps.max())
+    total, state = np.zeros_like(step), chance[:, 0]
+    for t in range(1, length):
+        state = state / state.sum(axis=1, keepdims=True)
+        ahead = np.maximum(state @ step, 1e-30)
+        # A word's label came from each former one in proportion to that one's part in ``ahead``.
+        total += step * (state.T @ (found[:, t] / ahead))
+        state = ahead * chance[:, t]
+    return total
+
+
 def fit(texts: list[str], languages: list[str], seed: int = 0) -> LanguageField:
     """Learn weights by stochastic gradient steps on the likelihood of the labels."""
     names = sorted(set(languages))
@@ -133,8 +148,7 @@ def fit(texts: list[str], languages: list[str], seed: int = 0) -> LanguageField:
         inner = np.flatnonzero(np.arange(len(label)) % length)
         seen = np.zeros_like(model.steps)
         np.add.at(seen, (label[inner - 1], label[inner]), 1)
-        # Steps expected by the model, from neighbouring words' probabilities.
-        expected = found[inner - 1].T @ found[inner]
+        expected = expected_steps(evidence, found, length, model.steps)
         model.steps[:] += 0.5 * (seen - expected) / len(inner)
     return model
 
