@@ -7,8 +7,9 @@ The overlaps of a group of documents are the product of its document by n-gram
 incidence matrix with the transpose.  It is computed block by block, and only
 for documents that can link at all:
 
-1. One pass counts in how many documents each n-gram occurs.  A table of fixed
-   size keeps the magnitude of the count per hash cell.
+1. One pass counts in how many documents each n-gram occurs.  A table
+   keeps the magnitude of the count per hash cell.  It has more cells for larger inputs, as
+   n-grams that only one document has stand out only where few others share their cell.
 2. Documents that link must share one of the few rarest n-grams of each, as
    many as the size-derived bound leaves room for.  N-grams that no other
    document has are left out of these.
@@ -21,6 +22,7 @@ The count table steers how much is compared, never what is found.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -36,7 +38,8 @@ from hedonic.llm.text_arrays import Words, shingle_hashes, text_slices
 NGRAM_WORDS = 5
 THRESHOLD = Fraction(4, 5)
 RANGE_BITS = 12        # hash ranges that are counted separately
-CELL_BITS = 12         # cells of the count table in each range
+CELL_BITS = 12, 16     # log2 of the cells in each range of the count table, at least and at most
+CELL_TEXT = 32         # bytes of text for each cell, between these bounds
 BLOCK_DOCUMENTS = 256  # documents in a block of the matrix product
 _COLUMNS = 8192        # n-grams multiplied at a time
 
@@ -68,10 +71,18 @@ def _range_counts(docs: DataFrame, k: int) -> DataFrame:
     return map_arrow(docs.select("text"), rows, "part int, grams binary, counts binary")
 
 
+def _cell_bits(text_bytes: int) -> int:
+    """log2 of the cells in each range of the count table for so much text."""
+    wanted = round(math.log2(max(text_bytes / CELL_TEXT, 1))) - RANGE_BITS
+    return min(max(wanted, CELL_BITS[0]), CELL_BITS[1])
+
+
 def count_table(docs: DataFrame, k: int = NGRAM_WORDS) -> np.ndarray:
     """For each hash cell, the magnitude of the largest document count of an
     n-gram in it: 0 for one document, else 1 + log2 of the count, in halves.
-    Its size, 2^(RANGE_BITS + CELL_BITS) bytes, doesn't depend on the input."""
+    It has a byte for each cell, and cells grow with the text up to a quarter of a GB."""
+    bits = _cell_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+
     def finish(part: int, grams: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
         gram = np.frombuffer(b"".join(grams), np.uint32)
         order = np.argsort(gram, kind="stable")
@@ -80,8 +91,8 @@ def count_table(docs: DataFrame, k: int = NGRAM_WORDS) -> np.ndarray:
         first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
         total = np.add.reduceat(count.astype(np.int64), first)
         level = np.where(total > 1, 1 + 2 * np.log2(total), 0).astype(np.uint8)
-        cells = np.zeros(2**CELL_BITS, np.uint8)
-        np.maximum.at(cells, gram[first] >> np.uint32(32 - CELL_BITS), level)
+        cells = np.zeros(2**bits, np.uint8)
+        np.maximum.at(cells, gram[first] >> np.uint32(32 - bits), level)
         return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()),
                                            pa.array([cells.tobytes()], pa.binary())], ["part", "cells"])
 
@@ -99,7 +110,7 @@ def count_table(docs: DataFrame, k: int = NGRAM_WORDS) -> np.ndarray:
             yield finish(now, grams, counts)
 
     ranges = _range_counts(docs, k).repartition("part").sortWithinPartitions("part")
-    table = np.zeros((2**RANGE_BITS, 2**CELL_BITS), np.uint8)
+    table = np.zeros((2**RANGE_BITS, 2**bits), np.uint8)
     for part, cells in ranges.mapInArrow(run, "part int, cells binary").toLocalIterator():
         table[part] = np.frombuffer(cells, np.uint8)
     return table.reshape(-1)
@@ -108,8 +119,9 @@ def count_table(docs: DataFrame, k: int = NGRAM_WORDS) -> np.ndarray:
 def _signatures(docs: DataFrame, k: int, threshold: Fraction) -> DataFrame:
     """Per document its number of n-grams, a name for their set (``node``), the
     rare n-grams under which partners can meet it, and the set if there are any."""
-    table = docs.sparkSession.sparkContext.broadcast(count_table(docs, k))
-    shift = np.uint64(64 - RANGE_BITS - CELL_BITS)
+    counts = count_table(docs, k)
+    table = docs.sparkSession.sparkContext.broadcast(counts)
+    shift = np.uint64(65 - len(counts).bit_length())
 
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         level_of, sizes, nodes, rare, sets = table.value, [], [], [], []
@@ -246,11 +258,9 @@ def one_of_each_group(docs: DataFrame, k: int = NGRAM_WORDS, threshold: Fraction
     name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
                     F.md5(F.col("text").cast("binary")).alias("text"))
     signatures = kept(_signatures(docs.select(name.alias("doc_id"), "text"), k, threshold), "ngram_signatures")
-    stay = _named(signatures, threshold, F.col("doc_id")).select(F.col("name.id").alias("id"), F.col("name.text").alias("digest"))
-    digest = F.md5(F.col("text").cast("binary"))
+    stay = _named(signatures, threshold, F.col("doc_id")).select("name").distinct()
     worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    row = docs.where(worded).select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), digest.alias("own_digest"))
-    stay = stay.distinct()
-    one = (row.join(stay, (row["own_digest"] == stay["digest"]) & row["own_id"].eqNullSafe(stay["id"]), "left_semi")
-           .dropDuplicates(["own_id", "own_digest"]))
+    # Both steps go by one key, so the texts are shuffled once.
+    row = docs.where(worded).select(F.struct("*").alias("row"), name.alias("name"))
+    one = row.join(stay, "name", "left_semi").dropDuplicates(["name"])
     return one.select("row.*").unionByName(docs.where(~worded))

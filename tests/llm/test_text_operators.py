@@ -71,6 +71,12 @@ def test_near_copy_groups(spark):
     assert left.columns == ["doc_id", "text", "lang", "row", "size"] and left.count() == len(set(root))
 
 
+def test_count_table_has_cells_for_all_text():
+    """Few n-grams share a cell, however much text there is."""
+    for text_bytes in (5e8, 1e9, 3e9, 8e9):
+        assert text_bytes / 2 ** (ngram_join.RANGE_BITS + ngram_join._cell_bits(text_bytes)) < 50
+
+
 def test_large_family_in_blocks(spark, monkeypatch):
     """More near copies than a block holds, some of them linked to a few others only."""
     monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 8)
