@@ -12,7 +12,7 @@ import duckdb
 import pyarrow.parquet as pq
 
 from hedonic.plans import hot_spots, periods, streams
-from hedonic.sources.tables import HOUSE_SALES_SCHEMA
+from hedonic.sources.tables import HOUSE_SALES_SCHEMA, stream_table
 from hedonic.streaming import resale_alerts
 from tests.helpers import assert_same_rows
 
@@ -129,3 +129,11 @@ def test_alerts_of_the_stored_table(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     assert_same_rows(streams.resale_alerts_stream(spark, root).collect(),
                      duckdb.sql(RESALES_WITHIN_A_YEAR.format(f"{root}/house_sales.parquet")).fetchall())
+
+
+def test_alerts_need_no_lookup_for_each_sale(spark, data_dir, scratch):
+    """Sales seen before are joined as a table; the stream holds no state of its own."""
+    query = resale_alerts.resale_alerts_stream(stream_table(spark, f"{data_dir}/sf0.001", "house_sales"),
+                                               f"{scratch}/out", f"{scratch}/state")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
