@@ -42,6 +42,7 @@ CELL_BITS = 12, 16     # log2 of the cells in each range of the count table, at
 CELL_TEXT = 32         # bytes of text for each cell, between these bounds
 BLOCK_DOCUMENTS = 256  # documents in a block of the matrix product
 _COLUMNS = 8192        # n-grams multiplied at a time
+_COUNTED_BYTES = 3     # of an n-gram's hash, after its range, that tell it from others when counting
 
 
 def ngram_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -59,7 +60,8 @@ def _range_counts(docs: DataFrame, k: int) -> DataFrame:
         for _, part in text_slices(batch.column(0), 3_000_000):
             sets = list(ngram_sets(part, k))
             grams, counts = np.unique(np.concatenate(sets), return_counts=True)
-            short = (grams >> np.uint64(32 - RANGE_BITS)).astype(np.uint32)
+            short = (grams >> np.uint64(64 - RANGE_BITS - 8 * _COUNTED_BYTES)).astype("<u4")
+            short = short.view(np.uint8).reshape(-1, 4)[:, :_COUNTED_BYTES]
             cuts = np.searchsorted(grams >> np.uint64(64 - RANGE_BITS), np.arange(2**RANGE_BITS + 1))
             counts = counts.astype(np.uint32)
             used = np.flatnonzero(np.diff(cuts))
@@ -84,7 +86,8 @@ def count_table(docs: DataFrame, k: int = NGRAM_WORDS) -> np.ndarray:
     bits = _cell_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def finish(part: int, grams: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
-        gram = np.frombuffer(b"".join(grams), np.uint32)
+        short = np.frombuffer(b"".join(grams), np.uint8).reshape(-1, _COUNTED_BYTES)
+        gram = np.pad(short, ((0, 0), (0, 4 - _COUNTED_BYTES))).view("<u4")[:, 0]
         order = np.argsort(gram, kind="stable")
         gram = gram[order]
         count = np.frombuffer(b"".join(counts), np.uint32)[order]
@@ -92,7 +95,7 @@ def count_table(docs: DataFrame, k: int = NGRAM_WORDS) -> np.ndarray:
         total = np.add.reduceat(count.astype(np.int64), first)
         level = np.where(total > 1, 1 + 2 * np.log2(total), 0).astype(np.uint8)
         cells = np.zeros(2**bits, np.uint8)
-        np.maximum.at(cells, gram[first] >> np.uint32(32 - bits), level)
+        np.maximum.at(cells, gram[first] >> np.uint32(8 * _COUNTED_BYTES - bits), level)
         return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()),
                                            pa.array([cells.tobytes()], pa.binary())], ["part", "cells"])
 
@@ -260,7 +263,9 @@ def one_of_each_group(docs: DataFrame, k: int = NGRAM_WORDS, threshold: Fraction
     signatures = kept(_signatures(docs.select(name.alias("doc_id"), "text"), k, threshold), "ngram_signatures")
     stay = _named(signatures, threshold, F.col("doc_id")).select("name").distinct()
     worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    # Both steps go by one key, so the texts are shuffled once.
-    row = docs.where(worded).select(F.struct("*").alias("row"), name.alias("name"))
-    one = row.join(stay, "name", "left_semi").dropDuplicates(["name"])
+    # The names that stay are gathered together with the rows, so the texts are shuffled once.
+    row = docs.where(worded).select(name.alias("name"), F.struct("*").alias("row"), F.lit(False).alias("stays"))
+    one = (row.unionByName(stay.withColumn("stays", F.lit(True)), allowMissingColumns=True)
+           .groupBy("name").agg(F.first("row", ignorenulls=True).alias("row"), F.max("stays").alias("stays"))
+           .where("stays and row is not null"))
     return one.select("row.*").unionByName(docs.where(~worded))

@@ -43,6 +43,7 @@ def once_per_worker(name: str, make: Callable[[], object]) -> object:
 def _let_go(hold: str | None) -> None:
     for name in [x for x in _held if x != hold]:
         del _held[name]
+    pa.default_memory_pool().release_unused()
 
 
 def map_task(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -51,7 +52,8 @@ def map_task(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
     The session is told to keep batches to ``BATCH_BYTES``, because tasks hold the
     texts of a batch several times over while they work on it.  Workers outlive tasks, so
-    each task first frees what others kept by ``once_per_worker``, but for ``hold``.
+    each task first frees what others kept by ``once_per_worker``, but for ``hold``, and the
+    buffers that Arrow keeps for reuse.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 

@@ -58,3 +58,11 @@ def test_decontamination(spark):
 @pytest.mark.parametrize("keep", [without_poor_documents, one_of_each_group])
 def test_no_documents(spark, keep):
     assert _left(keep(_docs(spark, ["x"]).where("false"))) == []
+
+
+def test_texts_are_not_joined_to_keep_one_of_each_group(spark):
+    docs = spark.createDataFrame([(i, f"the same few words and {i % 3}") for i in range(9)], "doc_id long, text string")
+    one = one_of_each_group(docs)
+    assert sorted(r.doc_id for r in one.collect()) == [0, 1, 2]
+    # Names that stay meet the texts while these are gathered; a join would shuffle all texts once more.
+    assert "LeftSemi" not in one._jdf.queryExecution().executedPlan().toString()
