@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import sale_month
-from hedonic.operators.nearest import grid, nearest_points
+from hedonic.operators.nearest import few_of_each_spot, grid, nearest_points, with_close_points
 from hedonic.operators.records import sale_records
 from hedonic.plans.renovation import renovation_records
+from hedonic.session import written
 from hedonic.sources.tables import read_table
 
 COMPARABLES = 15
@@ -23,25 +24,37 @@ def comparables(records: DataFrame, most: int = COMPARABLES) -> DataFrame:
     ``sqft_living``) against the ``most`` nearest other houses.
 
     A house is represented by its latest record; ties in distance go to the smaller id.
-    The search runs once for each spot, for one house more than wanted, so that every
-    record there can leave out its own.
+    The search is for one house more than wanted, so that every record can leave out its own.
+    Records find their neighbours where they are, and only the few in lonely places are
+    searched for again in a wider area.
     """
     per_sqft = F.col("price") / F.col("sqft_living")
-    records = (records.where("price is not null and lat is not null and long is not null and sqft_living > 0")
-               .select("sale_id", "id", "date", grid("lat").alias("y"), grid("long").alias("x"),
-                       F.struct(per_sqft.alias("per_sqft"), F.col("sqft_living").cast("double").alias("sqft")).alias("value")))
+    records = written(records.where("price is not null and lat is not null and long is not null and sqft_living > 0")
+                      .select("sale_id", "id", "date", grid("lat").alias("y"), grid("long").alias("x"),
+                              F.struct(per_sqft.alias("per_sqft"), F.col("sqft_living").cast("double").alias("sqft")).alias("value")),
+                      "comparable_records")
     houses = records.groupBy("id").agg(F.max_by(F.struct("y", "x", "value"), F.struct("date", "sale_id")).alias("h"))
-    near = nearest_points(records.select("y", "x"), houses.select("h.y", "h.x", "id", "h.value"), most + 1)
+    houses = few_of_each_spot(houses.select("h.y", "h.x", "id", "h.value"), most + 1)
     others = F.slice(F.filter("near", lambda p: p["id"] != F.col("id")), 1, most)
 
     def mean(field: str):
         total = F.aggregate("others", F.lit(0.0), lambda s, p: s + p["value"][field])
         return F.when(F.size("others") > 0, total / F.size("others"))
-    return (records.join(near, ["y", "x"]).withColumn("others", others)
-            .select("sale_id", F.size("others").alias("n_comparables"), mean("per_sqft").alias("comparable_price_per_sqft"),
-                    mean("sqft").alias("comparable_sqft_living"), F.col("value.per_sqft").alias("own"))
-            .withColumn("price_ratio", F.try_divide("own", F.when(F.col("comparable_price_per_sqft") != 0,
-                                                                  F.col("comparable_price_per_sqft")))).drop("own"))
+
+    def compared(near: DataFrame) -> DataFrame:
+        return near.withColumn("others", others).select(
+            "sale_id", "id", "y", "x", F.col("value.per_sqft").alias("own"),
+            F.when(F.col("near").isNotNull(), F.size("others")).alias("n_comparables"),
+            mean("per_sqft").alias("comparable_price_per_sqft"), mean("sqft").alias("comparable_sqft_living"))
+    places = records.select("sale_id", "id", "y", "x", "value")
+    close = written(compared(with_close_points(places, houses, most + 1)), "close_comparables")
+    lonely = written(close.where("n_comparables is null").select(
+        "sale_id", "id", "y", "x", F.struct(F.col("own").alias("per_sqft")).alias("value")), "lonely_records")
+    far = compared(lonely.join(nearest_points(lonely, houses, most + 1), ["y", "x"]))
+    return close.where("n_comparables is not null").unionByName(far).select(
+        "sale_id", "n_comparables", "comparable_price_per_sqft", "comparable_sqft_living",
+        F.try_divide("own", F.when(F.col("comparable_price_per_sqft") != 0,
+                                   F.col("comparable_price_per_sqft"))).alias("price_ratio"))
 
 
 def nearest_sales_comparables(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from hedonic.operators.nearest import few_of_each_spot, with_close_points
 from hedonic.plans import market, updates
 from tests.helpers import assert_same_rows
 
@@ -169,3 +170,19 @@ def test_price_breaks_cover_each_zipcode(spark, data_dir):
         for a, b in zip(cuts, [*cuts[1:], len(own)]):
             expected.append((zipcode, own[a][0], own[b - 1][0], b - a, float(np.mean([p for _, p in own[a:b]]))))
     assert_same_rows(market.zipcode_price_breaks(spark, root).collect(), expected)
+
+
+def test_places_among_many_points_find_the_nearest_without_a_wider_search(spark):
+    random.seed(5)
+    spots = [(random.randrange(3000), random.randrange(3000)) for _ in range(12_000)]
+    points = few_of_each_spot(spark.createDataFrame([(y, x, i, float(i)) for i, (y, x) in enumerate(spots)],
+                                                    "y long, x long, id long, value double"), 4)
+    places = spark.createDataFrame([(i, *spots[i]) for i in range(0, 12_000, 40)], "place long, y long, x long")
+    found = with_close_points(places, points, 4).collect()
+    assert len(found) == 300
+    assert sum(r["near"] is not None for r in found) > 290
+    at = np.array(spots)
+    for r in found:
+        distance = 100 * (at[:, 0] - r["y"]) ** 2 + 49 * (at[:, 1] - r["x"]) ** 2
+        nearest = np.argsort(distance, kind="stable")[:4].tolist()
+        assert r["near"] is None or [tuple(p) for p in r["near"]] == [(distance[i], i, float(i)) for i in nearest]
