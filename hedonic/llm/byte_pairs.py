@@ -32,7 +32,7 @@ _PLAIN_SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!
 # all rare planes.
 _UNLIKE = re.compile("[\x1c-\x1f" + "".join(
     chr(i) for i in range(128, 2**16) if unicodedata.category(chr(i)) in ("No", "Nl")) + "\U00010000-\U0010ffff]")
-_STEPS_KEPT = 60_000  # each takes about 800 bytes with its states; most pieces of text are remembered whole
+_STEPS_KEPT = 60_000  # few suffice, as whole pieces of text are remembered too
 _PIECES_KEPT = 250_000
 
 
