@@ -3,9 +3,9 @@
 A sequence of tokens is the BPE encoding of its bytes exactly when each pair of
 neighbours is the encoding of the pair's bytes.  Encoding is therefore finite-state:
 a reader only has to know which token it has begun and which came before.  Several
-beginnings can be open at once.  ``Transducer`` makes that machine deterministic
-while it runs: a state is the set of open beginnings, and tokens that all of them
-agree on are given out, at the latest when a longest token's length has been read.
+beginnings can be open at once.  ``Transducer`` follows the longest first and returns
+to a shorter one where that can't go on.  Only one way leads to any place in the
+bytes, so a place that led nowhere is never tried again: time grows with the length.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ _PLAIN_SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!
 # all rare planes.
 _UNLIKE = re.compile("[\x1c-\x1f" + "".join(
     chr(i) for i in range(128, 2**16) if unicodedata.category(chr(i)) in ("No", "Nl")) + "\U00010000-\U0010ffff]")
-_STEPS_KEPT = 60_000  # few suffice, as whole pieces of text are remembered too
+_PAIRS_KEPT = 200_000
 _PIECES_KEPT = 250_000
 
 
@@ -43,23 +43,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Reads bytes, writes token ids; states and steps are made when first met."""
+    """Reads bytes, writes token ids."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.token = {number: token for token, number in ranks.items()}
-        self.children: list[dict[int, int]] = [{}]
-        self.ends: list[int] = [-1]
-        for token, number in ranks.items():
-            node = 0
-            for byte in token:
-                if byte not in self.children[node]:
-                    self.children[node][byte] = len(self.ends)
-                    self.children.append({})
-                    self.ends.append(-1)
-                node = self.children[node][byte]
-            self.ends[node] = number
-        self.fits: dict[tuple[int, int], bool] = {}
         self.halves: dict[int, tuple[int, int]] = {}
         for token, number in sorted(ranks.items(), key=lambda x: x[1]):
             for cut in range(1, len(token)):
@@ -67,14 +55,23 @@ class Transducer:
                 if max(pair) < number and self._stay_apart(*pair, number):
                     self.halves[number] = pair
                     break
-        self.forget()
-
-    def forget(self) -> None:
-        """Back to the start state alone, which bounds memory; results don't change."""
-        start = ((0, -1, ()),)
-        self.number = {start: 0}
-        self.states = [start]
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        # The tree of tokens: the places after each, and the longest token up to each.
+        self.children: list[dict[int, int]] = [{}]
+        self.longest = [-1]
+        self.shorter: dict[int, int] = {}  # the longest token that begins another
+        for token, number in sorted(ranks.items(), key=lambda x: len(x[0])):
+            if len(token) > 1 and number not in self.halves:
+                continue  # no merge makes it
+            node = 0
+            for byte in token:
+                if byte not in self.children[node]:
+                    self.children[node][byte] = len(self.longest)
+                    self.children.append({})
+                    self.longest.append(self.longest[node])
+                node = self.children[node][byte]
+            self.shorter[number], self.longest[node] = self.longest[node], number
+        self.most = max(map(len, ranks), default=0)
+        self.fits: dict[int, bool] = {}
 
     def _stay_apart(self, left: int, right: int, until: float = float("inf")) -> bool:
         """Whether merges below rank ``until`` that build two neighbouring tokens never
@@ -92,62 +89,48 @@ class Transducer:
                 return True
 
     def _neighbours(self, left: int, right: int) -> bool:
-        """Whether ``right`` can follow ``left`` (-1: nothing) in an encoding."""
-        if left < 0:
-            return True
-        fits = self.fits.get((left, right))
-        if fits is None:
-            if len(self.fits) >= _STEPS_KEPT:
-                self.fits.clear()
-            fits = self.fits[left, right] = self._stay_apart(left, right)
-        return fits
-
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The next state, and the tokens certain by then.  An open beginning is a
-        place in the tree of tokens, the token before it and tokens not yet written."""
-        opened, children, fits = [], self.children, self.fits
-        for node, before, held in self.states[state]:
-            node = children[node].get(byte)
-            if node is None:
-                continue
-            if children[node]:
-                opened.append((node, before, held))
-            token = self.ends[node]
-            if token >= 0:
-                fit = fits.get((before, token))
-                if self._neighbours(before, token) if fit is None else fit:
-                    opened.append((0, token, (*held, token)))
-        sure: tuple[int, ...] = ()
-        while first := opened[0][2]:
-            for beginning in opened:
-                if beginning[2][:1] != first[:1]:
-                    break
-            else:
-                sure += first[:1]
-                opened = [(node, before, held[1:]) for node, before, held in opened]
-                continue
-            break
-        following = tuple(opened)
-        number = self.number.get(following)
-        if number is None:
-            number = self.number[following] = len(self.states)
-            self.states.append(following)
-        step = self.steps[state << 8 | byte] = number, sure
-        return step
+        """Whether ``right`` can follow ``left`` in an encoding."""
+        if len(self.fits) >= _PAIRS_KEPT:
+            self.fits.clear()
+        fit = self.fits[left << 32 | right] = self._stay_apart(left, right)
+        return fit
+
+    def _begin(self, piece: bytes, at: int) -> int:
+        """The longest token that ``piece`` goes on with at a place."""
+        node, children = 0, self.children
+        for byte in piece[at:at + self.most]:
+            following = children[node].get(byte)
+            if following is None:
+                break
+            node = following
+        return self.longest[node]
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of one piece of text."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.steps) >= _STEPS_KEPT:
-            self.forget()
+        fits, shorter, tokens = self.fits, self.shorter, self.token
         out: list[int] = []
-        state, steps = 0, self.steps
-        for byte in piece:
-            state, sure = steps.get(state << 8 | byte) or self._step(state, byte)
-            if sure:
-                out += sure
-        out += next(held for node, _, held in self.states[state] if node == 0)
+        ends = [0]  # of the tokens in ``out``, after the start
+        closed: set[int] = set()  # places from which no way leads to the end
+        token = self._begin(piece, 0)
+        while ends[-1] < len(piece):
+            while token >= 0:
+                end = ends[-1] + len(tokens[token])
+                if end not in closed:
+                    if not out:
+                        break
+                    fit = fits.get(out[-1] << 32 | token)
+                    if self._neighbours(out[-1], token) if fit is None else fit:
+                        break
+                token = shorter[token]
+            if token >= 0:
+                out.append(token)
+                ends.append(end)
+                token = self._begin(piece, end)
+            else:
+                closed.add(ends.pop())
+                token = shorter[out.pop()]
         return out
 
 

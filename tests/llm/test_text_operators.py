@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -135,6 +136,23 @@ def test_byte_pairs_as_tiktoken(spark):
         assert r["text"] == text and r["n_tokens"] == len(r["ids"]) // 4
 
 
+def test_words_never_seen_are_encoded_quickly():
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    machine, chance = byte_pairs.Transducer(ranks), random.Random(4)
+    parts = [t for t in ranks if 1 < len(t) < 5 and t.isalpha()][:300]
+    words = ["".join(p.decode() for p in chance.choices(parts, k=4)).encode() for _ in range(30_000)]
+    start = time.process_time()
+    for word in words:
+        for cut in range(len(word)):
+            for end in range(cut + 1, len(word) + 1):
+                ranks.get(word[cut:end])
+    middle = time.process_time()
+    for word in words:
+        machine.encode(word)
+    # About as long as it takes to look up every part of every word.
+    assert time.process_time() - middle < 2 * (middle - start)
+
+
 def test_utf8_machine():
     chance = random.Random(3)
     for _ in range(2000):
